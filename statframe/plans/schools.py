@@ -341,7 +341,8 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     b = fit["b"]
     rows = with_positions(school_rows(spark, base_dir), ["assessment_id"], "pos")
     n = fit["n"]
-    nxt = rows.select(((F.col("pos") % F.lit(n)) + 1).alias("pos"),
+    # the row at position p hands its values to position p - 1 (the first to the last)
+    nxt = rows.select((((F.col("pos") + F.lit(n - 2)) % F.lit(n)) + 1).alias("pos"),
                       *[F.col(c).alias(f"n_{c}") for c in FEATURES])
     j = rows.join(nxt, "pos")
     base_mse = fit["rss"] / n
@@ -413,8 +414,10 @@ def bootstrap_bias_variance(spark: SparkSession, base_dir: str, replicates: int
 
 # ------------------------------------------------------------ neighbours
 def _standardised_school_knn(spark, base_dir):
+    """School rows (all three covariates present) in standardised
+    (econ, attendance) space, with the standardising expressions."""
     feats = {"a": "percent_econ_disadv", "b": "attendance_rate"}
-    rows = school_rows(spark, base_dir, feats)
+    rows = school_rows(spark, base_dir).withColumnRenamed("x1", "a").withColumnRenamed("x2", "b")
     st = rows.agg(F.avg("a"), F.stddev_samp("a"), F.avg("b"), F.stddev_samp("b")).first()
     za = (F.col("a") - _lit(st[0])) / _lit(st[1])
     zb = (F.col("b") - _lit(st[2])) / _lit(st[3])
@@ -488,22 +491,19 @@ def covariate_gram(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "subgroup_name string, term_a string, term_b string, value double, rows long")
 
 
+_GRAM_TERMS = {"one": "1.0", "econ": "econ", "attendance": "attendance", "ell": "ell", "y": "y"}
 COVARIATE_GRAM_SQL = """
 WITH tr AS (SELECT DISTINCT * FROM proficiency_train WHERE percent_proficient IS NOT NULL),
-r AS (SELECT t.subgroup_name, CAST(t.n_students AS DOUBLE) AS w, 1.0 AS one, p.percent_econ_disadv AS econ,
+r AS (SELECT t.subgroup_name, CAST(t.n_students AS DOUBLE) AS w, p.percent_econ_disadv AS econ,
              p.attendance_rate AS attendance, p.percent_ell AS ell, t.percent_proficient AS y
       FROM tr t JOIN school_profiles p ON p.school = t.school
       WHERE p.percent_econ_disadv IS NOT NULL AND p.attendance_rate IS NOT NULL AND p.percent_ell IS NOT NULL
-        AND t.n_students > 0),
-l AS (SELECT subgroup_name, w, unnest([{'n': 'one', 'v': one}, {'n': 'econ', 'v': econ},
-        {'n': 'attendance', 'v': attendance}, {'n': 'ell', 'v': ell}, {'n': 'y', 'v': y}]) AS a,
-        unnest([[{'n': 'one', 'v': one}, {'n': 'econ', 'v': econ}, {'n': 'attendance', 'v': attendance},
-                 {'n': 'ell', 'v': ell}, {'n': 'y', 'v': y}]]) AS bs, count(*) OVER (PARTITION BY subgroup_name) AS rows
-      FROM r),
-pairs AS (SELECT subgroup_name, w, a, unnest(bs) AS b, rows FROM l)
-SELECT subgroup_name, a.n AS term_a, b.n AS term_b, sum(w * a.v * b.v) AS value, max(rows) AS rows
-FROM pairs GROUP BY 1, 2, 3
-"""
+        AND t.n_students > 0)
+""" + " UNION ALL ".join(
+    f"SELECT subgroup_name, '{a}' AS term_a, '{b}' AS term_b, sum(w * {ea} * {eb}) AS value, count(*) AS rows "
+    f"FROM r GROUP BY subgroup_name"
+    for a, ea in _GRAM_TERMS.items() for b, eb in _GRAM_TERMS.items()
+)
 
 
 def covariate_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -675,7 +675,9 @@ def _svd(spark, base_dir):
         if len(nz) and vecs[nz[0], k] < 0:
             vecs[:, k] = -vecs[:, k]
     z = [(F.col(cn) - _lit(mean[i])) / _lit(sd[i]) for i, cn in enumerate(COVARIATES)]
-    return rows, np.sqrt(vals * (n - 1)), vecs, z, n, c
+    # c is the scatter matrix of the standardised columns (X'X), so its
+    # eigenvalues are the squared singular values of X
+    return rows, np.sqrt(vals), vecs, z, n, c
 
 
 def _dot(v, z):
@@ -728,7 +730,8 @@ def sparse_pca(spark: SparkSession, base_dir: str, threshold: float = 0.3, tol:
                max_steps: int = 1000) -> DataFrame:
     """Leading sparse loading by power steps on C = X'X/(n-1) with
     soft-thresholding of each step."""
-    _, _, _, _, _, c = _svd(spark, base_dir)
+    _, _, _, _, n, xtx = _svd(spark, base_dir)
+    c = xtx / (n - 1)
     p = c.shape[0]
     v = np.full(p, 1 / math.sqrt(p))
     steps = 0
