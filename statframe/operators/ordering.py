@@ -121,3 +121,36 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "positi
         .withColumn(name, F.col("_off") + F.row_number().over(w))
         .drop("_pid", "_off")
     )
+
+
+def prefix_sums(df: DataFrame, order: list[Column | str], sums: list[str], suffix: str = "_cum") -> DataFrame:
+    """Running totals of ``sums`` in the total order ``order`` (inclusive),
+    computed without a single-partition window: rows are range partitioned
+    and checkpointed, each partition's totals (a handful of numbers) are
+    turned into offsets on the Spark driver, and a window within each
+    partition adds its own running sum."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = (
+        df.repartitionByRange(parts, *order_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = sorted(
+        ranged.groupBy("_pid").agg(*[F.sum(s).alias(s) for s in sums]).collect(), key=lambda r: r["_pid"]
+    )
+    run = {s: 0 for s in sums}
+    offsets = []
+    for r in totals:
+        offsets.append((r["_pid"], *[run[s] for s in sums]))
+        for s in sums:
+            run[s] += r[s] or 0
+    schema = "_pid int, " + ", ".join(f"_off_{s} {df.schema[s].dataType.simpleString()}" for s in sums)
+    off = spark.createDataFrame(offsets, schema)
+    w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(off), "_pid")
+    for s in sums:
+        out = out.withColumn(s + suffix, F.col(f"_off_{s}") + F.sum(s).over(w))
+    return out.drop("_pid", *[f"_off_{s}" for s in sums])
