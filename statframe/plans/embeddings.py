@@ -19,10 +19,12 @@ import math
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.moments import array_moments, solve_min_norm
 from ..operators.neighbors import knn_join, nearest_centre, sq_distance
+from ..operators.neighbors import radius_pairs as radius_join
 from ..sources.tables import load
 
 DIM = 64
@@ -192,3 +194,110 @@ def gaussian_nb_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(
         "vec_id", "label", best["label"].cast("int").alias("predicted"), (F.lit(1.0) / logz).alias("posterior")
     )
+
+
+def radius_pairs(spark: SparkSession, base_dir: str, eps: float = 1.0) -> DataFrame:
+    """Every unordered pair of distinct vector rows within Euclidean
+    distance ``eps``, written with a_id < b_id."""
+    rows = vector_rows(spark, base_dir).select("vec_id", "v")
+    return radius_join(rows, "vec_id", "v", eps).select("a_id", "b_id", "distance")
+
+
+def adjusted_rand(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Chance-corrected agreement (adjusted Rand index) between the given
+    labels and the k-means clusters, from the contingency counts."""
+    clusters = lloyd_kmeans(spark, base_dir, k)
+    labels = vector_rows(spark, base_dir).where(F.col("label").isNotNull()).select("vec_id", "label")
+    cells = clusters.join(labels, "vec_id").groupBy("label", "cluster").agg(F.count(F.lit(1)).alias("n"))
+
+    def pairs(c: str):
+        return F.sum(F.col(c) * (F.col(c) - 1) / 2)
+
+    sa = cells.groupBy("label").agg(F.sum("n").alias("a")).agg(pairs("a")).first()[0]
+    sb = cells.groupBy("cluster").agg(F.sum("n").alias("b")).agg(pairs("b")).first()[0]
+    sn = cells.agg(pairs("n"), F.sum("n")).first()
+    s, n = sn[0], sn[1] or 0
+    ari = None
+    if n >= 2:
+        e = sa * sb / (n * (n - 1) / 2)
+        den = (sa + sb) / 2 - e
+        ari = (s - e) / den if den != 0 else None
+    return spark.createDataFrame([(int(n), None if ari is None else float(ari))], "n bigint, ari double")
+
+
+def cluster_prototypes(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """One weighted prototype per non-empty k-means cluster: member count,
+    mean vector and the members' squared distances to it."""
+    clusters = lloyd_kmeans(spark, base_dir, k).select("vec_id", "cluster")
+    members = clusters.join(vector_rows(spark, base_dir).select("vec_id", "v"), "vec_id")
+    protos = members.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("weight"), Summarizer.mean(array_to_vector(F.col("v"))).alias("m")
+    ).select("cluster", "weight", vector_to_array("m").alias("prototype"))
+    # at most k prototypes of 64 numbers each
+    sse = members.join(F.broadcast(protos.select("cluster", "prototype")), "cluster").groupBy("cluster").agg(
+        F.sum(sq_distance(F.col("v"), F.col("prototype"))).alias("sse"))
+    return protos.join(sse, "cluster").select("cluster", "weight", "prototype", "sse")
+
+
+def _dot(vec: Column, coefs) -> Column:
+    lit = F.array(*[F.lit(float(c)) for c in coefs])
+    return F.aggregate(F.zip_with(vec, lit, lambda x, c: x * c), F.lit(0.0), lambda acc, t: acc + t)
+
+
+def _pick(scores: list, with_posterior: bool):
+    """Highest score (ties: first, i.e. smallest label) and optionally its
+    softmax posterior, over structs (s, label)."""
+    arr = F.array(*scores)
+    best = F.aggregate(arr, arr[0], lambda acc, e: F.when(e["s"] > acc["s"], e).otherwise(acc))
+    z = F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + F.exp(e["s"] - best["s"])) if with_posterior else None
+    return best, z
+
+
+def _class_moments(rows: DataFrame):
+    mom = array_moments(rows, "v", by="label")
+    if len(mom) > MAX_CLASSES:
+        raise ValueError(f"{len(mom)} classes exceed the bound {MAX_CLASSES}")
+    return dict(sorted(mom.items()))
+
+
+def lda_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear discriminant analysis: class means, class shares as priors
+    and one pooled covariance (pseudo-inverted when singular), from one
+    moments pass per class; scoring is a projection."""
+    rows = labelled_rows(spark, base_dir).cache()
+    mom = _class_moments(rows)
+    n = sum(m[0] for m in mom.values())
+    kk = len(mom)
+    means = {c: s / nc for c, (nc, s, _) in mom.items()}
+    scatter = sum(g - nc * np.outer(means[c], means[c]) for c, (nc, _, g) in mom.items())
+    sinv = np.linalg.pinv(scatter / (n - kk), hermitian=True)
+    scores = []
+    for c, (nc, _, _) in mom.items():
+        w = sinv @ means[c]
+        const = -0.5 * float(means[c] @ w) + math.log(nc / n)
+        scores.append(F.struct((_dot(F.col("v"), w) + F.lit(const)).alias("s"), F.lit(int(c)).alias("label")))
+    best, z = _pick(scores, True)
+    return rows.select("vec_id", "label", best["label"].cast("int").alias("predicted"),
+                       (F.lit(1.0) / z).alias("posterior"))
+
+
+def one_vs_rest_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One least-squares scorer per class (target +1 for the class, -1 for
+    the rest, with an intercept, minimum norm when singular); the highest
+    score wins.  Every scorer comes from the same per-class moments."""
+    rows = labelled_rows(spark, base_dir).cache()
+    mom = _class_moments(rows)
+    n = sum(m[0] for m in mom.values())
+    s_all = sum(m[1] for m in mom.values())
+    g_all = sum(m[2] for m in mom.values())
+    p = len(s_all)
+    xtx = np.zeros((p + 1, p + 1))
+    xtx[0, 0], xtx[0, 1:], xtx[1:, 0], xtx[1:, 1:] = n, s_all, s_all, g_all
+    scores = []
+    for c, (nc, sc, _) in mom.items():
+        xty = np.concatenate([[2 * nc - n], 2 * sc - s_all])
+        b = solve_min_norm(xtx, xty)
+        scores.append(F.struct((_dot(F.col("v"), b[1:]) + F.lit(float(b[0]))).alias("s"), F.lit(int(c)).alias("label")))
+    best, _ = _pick(scores, False)
+    return rows.select("vec_id", "label", best["label"].cast("int").alias("predicted"), best["s"].alias("score"))
+

@@ -115,3 +115,63 @@ def test_gaussian_nb(spark, scale):
     got = E.gaussian_nb_labels(spark, data_dir(scale)).toPandas().set_index("vec_id").loc[ids]
     assert list(got.predicted) == list(classes[best])
     assert np.allclose(got.posterior, post, rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_radius_pairs(spark, scale):
+    ids, x, _ = _rows(data_dir(scale))
+    d = _dist(x)
+    i, j = np.nonzero(np.triu(d <= 1.0, 1))
+    want = {(min(ids[a], ids[b]), max(ids[a], ids[b])) for a, b in zip(i, j)}
+    got = E.radius_pairs(spark, data_dir(scale)).toPandas()
+    assert len(got) == len(want)
+    assert set(zip(got.a_id, got.b_id)) == want
+
+
+def _ari(a, b):
+    n = len(a)
+    c2 = lambda m: m * (m - 1) / 2
+    _, ia = np.unique(a, return_inverse=True)
+    _, ib = np.unique(b, return_inverse=True)
+    t = np.zeros((ia.max() + 1, ib.max() + 1))
+    np.add.at(t, (ia, ib), 1)
+    s, sa, sb = c2(t).sum(), c2(t.sum(1)).sum(), c2(t.sum(0)).sum()
+    e = sa * sb / c2(n)
+    return (s - e) / ((sa + sb) / 2 - e)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_adjusted_rand_and_prototypes(spark, scale):
+    ids, x, labels = _rows(data_dir(scale))
+    a, _, _ = _lloyd(x, ids, 10)
+    has = pd.notna(labels)
+    got = E.adjusted_rand(spark, data_dir(scale)).first()
+    assert got.n == has.sum()
+    assert math.isclose(got.ari, _ari(labels[has].astype(int), a[has]), rel_tol=1e-9)
+    protos = E.cluster_prototypes(spark, data_dir(scale)).toPandas()
+    assert sorted(protos.weight) == sorted(np.bincount(a)[np.bincount(a) > 0])
+    assert math.isclose(protos.sse.sum(), sum(((x[a == j] - x[a == j].mean(0)) ** 2).sum() for j in set(a)), rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lda_and_one_vs_rest(spark, scale):
+    ids, x, labels = _rows(data_dir(scale), labelled=True)
+    labels = labels.astype(int)
+    classes = np.unique(labels)
+    n, k = len(x), len(classes)
+    means = np.vstack([x[labels == c].mean(0) for c in classes])
+    r = x - means[np.searchsorted(classes, labels)]
+    sinv = np.linalg.pinv(r.T @ r / (n - k), hermitian=True)
+    prior = np.array([(labels == c).mean() for c in classes])
+    s = x @ sinv @ means.T - 0.5 * np.einsum("ij,jk,ik->i", means, sinv, means)[None, :] + np.log(prior)[None, :]
+    best = s.argmax(1)
+    post = 1 / np.exp(s - s[np.arange(n), best][:, None]).sum(1)
+    got = E.lda_labels(spark, data_dir(scale)).toPandas().set_index("vec_id").loc[ids]
+    assert list(got.predicted) == list(classes[best])
+    assert np.allclose(got.posterior, post, rtol=1e-6, atol=1e-9)
+    xt = np.c_[np.ones(n), x]
+    scores = np.column_stack([xt @ (np.linalg.pinv(xt) @ np.where(labels == c, 1.0, -1.0)) for c in classes])
+    best = scores.argmax(1)
+    got = E.one_vs_rest_labels(spark, data_dir(scale)).toPandas().set_index("vec_id").loc[ids]
+    assert list(got.predicted) == list(classes[best])
+    assert np.allclose(got.score, scores[np.arange(n), best], rtol=1e-6, atol=1e-9)
