@@ -17,10 +17,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.moments import array_moments, solve_min_norm
 from ..operators.neighbors import knn_join, nearest_centre, sq_distance
@@ -301,3 +303,84 @@ def one_vs_rest_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     best, _ = _pick(scores, False)
     return rows.select("vec_id", "label", best["label"].cast("int").alias("predicted"), best["s"].alias("score"))
 
+
+def qda_labels(spark: SparkSession, base_dir: str, ridge: float = 0.001) -> DataFrame:
+    """Quadratic discriminant analysis: each class (with at least two rows)
+    has its own covariance plus ``ridge`` on the diagonal; priors are class
+    shares among those classes.  Parameters come from one moments pass; rows
+    are scored in Arrow batches with NumPy (K small p x p solves)."""
+    rows = labelled_rows(spark, base_dir)
+    mom = {c: m for c, m in _class_moments(rows).items() if m[0] >= 2}
+    n = sum(m[0] for m in mom.values())
+    params = []
+    for c, (nc, sc, gc) in mom.items():
+        mean = sc / nc
+        cov = (gc - nc * np.outer(mean, mean)) / (nc - 1) + ridge * np.eye(len(mean))
+        chol = np.linalg.cholesky(cov)
+        const = -np.log(np.diag(chol)).sum() + math.log(nc / n)
+        params.append((int(c), mean, np.linalg.inv(chol), const))
+    # at most MAX_CLASSES parameter sets of p x p numbers, shipped with the task
+    labels = np.array([c for c, _, _, _ in params])
+
+    def score(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["v"].to_numpy())
+            s = np.column_stack([const - 0.5 * (((x - mean) @ linv.T) ** 2).sum(1) for _, mean, linv, const in params])
+            best = s.argmax(1)
+            top = s[np.arange(len(x)), best]
+            post = 1.0 / np.exp(s - top[:, None]).sum(1)
+            yield pd.DataFrame({"vec_id": pdf["vec_id"].to_numpy(), "label": pdf["label"].to_numpy(),
+                                "predicted": labels[best].astype("int32"), "posterior": post})
+
+    schema = "vec_id bigint, label int, predicted int, posterior double"
+    return rows.select("vec_id", "label", "v").mapInPandas(score, schema)
+
+
+def silhouette_scores(spark: SparkSession, base_dir: str, k: int = 10, block: int = 1024) -> DataFrame:
+    """Silhouette width of every row in its k-means cluster (Euclidean).
+
+    Distance sums to each cluster come from blocked tiles: every task pairs
+    one block of rows with one block of reference rows and emits, per row,
+    the sum and count of distances to each cluster -- O(k) numbers per row
+    and tile, never the pairs themselves."""
+    clusters = lloyd_kmeans(spark, base_dir, k).select("vec_id", "cluster")
+    rows = clusters.join(vector_rows(spark, base_dir).select("vec_id", "v"), "vec_id").cache()
+    nb = max(1, math.ceil(rows.count() / block))
+    keyed = rows.withColumn("_b", F.pmod(F.xxhash64(F.lit("s"), F.col("vec_id")), F.lit(nb)).cast("int"))
+    q = keyed.withColumnRenamed("_b", "_bq").withColumn("_br", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+    r = keyed.select(F.col("vec_id").alias("vec_id"), F.col("cluster").alias("cluster"), F.col("v").alias("v"),
+                     F.col("_b").alias("_br")).withColumn("_bq", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+    schema = T.StructType([T.StructField("vec_id", T.LongType()), T.StructField("to", T.IntegerType()),
+                           T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
+
+    def tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"vec_id": [], "to": [], "total": [], "n": []})
+        x = np.vstack(left["v"].to_numpy())
+        y = np.vstack(right["v"].to_numpy())
+        d = np.sqrt(np.maximum(((x[:, None, :] - y[None, :, :]) ** 2).sum(-1), 0.0))
+        same = left["vec_id"].to_numpy()[:, None] == right["vec_id"].to_numpy()[None, :]
+        d[same] = 0.0
+        cl = right["cluster"].to_numpy()
+        out = []
+        for c in np.unique(cl):
+            m = cl == c
+            cnt = m.sum() - same[:, m].sum(1)
+            out.append(pd.DataFrame({"vec_id": left["vec_id"].to_numpy(), "to": int(c),
+                                     "total": d[:, m].sum(1), "n": cnt}))
+        return pd.concat(out)
+
+    sums = q.groupBy("_bq", "_br").cogroup(r.groupBy("_bq", "_br")).applyInPandas(tile, schema) \
+        .groupBy("vec_id", "to").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    own = rows.select("vec_id", "cluster")
+    per = sums.join(own, "vec_id").groupBy("vec_id", "cluster").agg(
+        F.max(F.when(F.col("to") == F.col("cluster"), F.struct("total", "n"))).alias("own"),
+        F.min(F.when((F.col("to") != F.col("cluster")) & (F.col("n") > 0), F.col("total") / F.col("n"))).alias("b"),
+    )
+    a = F.when(F.col("own.n") > 0, F.col("own.total") / F.col("own.n")).otherwise(F.lit(0.0))
+    sil = (F.when((F.col("own.n") == 0) | ((F.col("a") == 0) & (F.col("b") == 0)), F.lit(0.0))
+           .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b"))))
+    return per.withColumn("a", a).select("vec_id", "cluster", "a", "b", sil.alias("silhouette"))
+

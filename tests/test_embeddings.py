@@ -175,3 +175,40 @@ def test_lda_and_one_vs_rest(spark, scale):
     got = E.one_vs_rest_labels(spark, data_dir(scale)).toPandas().set_index("vec_id").loc[ids]
     assert list(got.predicted) == list(classes[best])
     assert np.allclose(got.score, scores[np.arange(n), best], rtol=1e-6, atol=1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_qda(spark, scale):
+    ids, x, labels = _rows(data_dir(scale), labelled=True)
+    labels = labels.astype(int)
+    classes = [c for c in np.unique(labels) if (labels == c).sum() >= 2]
+    n = sum((labels == c).sum() for c in classes)
+    s = []
+    for c in classes:
+        xc = x[labels == c]
+        m = xc.mean(0)
+        cov = np.cov(xc.T) + 0.001 * np.eye(64)
+        _, logdet = np.linalg.slogdet(cov)
+        r = x - m
+        s.append(-0.5 * logdet - 0.5 * np.einsum("ij,ij->i", r @ np.linalg.inv(cov), r) + np.log(len(xc) / n))
+    s = np.column_stack(s)
+    best = s.argmax(1)
+    post = 1 / np.exp(s - s[np.arange(len(x)), best][:, None]).sum(1)
+    got = E.qda_labels(spark, data_dir(scale)).toPandas().set_index("vec_id").loc[ids]
+    assert list(got.predicted) == list(np.array(classes)[best])
+    assert np.allclose(got.posterior, post, rtol=1e-6, atol=1e-9)
+
+
+def test_silhouette(spark):
+    ids, x, _ = _rows(data_dir("sf0.01"))
+    a_, _, _ = _lloyd(x, ids, 10)
+    d = _dist(x)
+    got = E.silhouette_scores(spark, data_dir("sf0.01")).toPandas().set_index("vec_id").loc[ids]
+    for i in range(len(ids)):
+        own = (a_ == a_[i])
+        own[i] = False
+        a = d[i, own].mean() if own.any() else 0.0
+        b = min(d[i, a_ == c].mean() for c in set(a_) if c != a_[i])
+        s = 0.0 if not own.any() or (a == 0 and b == 0) else (b - a) / max(a, b)
+        assert math.isclose(got.iloc[i].silhouette, s, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got.iloc[i].b, b, rel_tol=1e-9)
