@@ -612,3 +612,23 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-pass bounded-error profile of the largest extract."""
     return profile(load(spark, base_dir, "structural_elements"), approx=True, blanks=False)
+
+
+def csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write building records as header CSV folders, one per tax year, and
+    read them back with the declared schema and the NA null token.
+
+    Without ``out_dir`` the folders go to a fresh folder under the session's
+    checkpoint folder, which a cluster shares."""
+    import uuid
+
+    from ..session import checkpoint_dir
+    from ..sources.csv_folders import read_year_folders, write_year_folders
+    from ..sources.tables import SCHEMAS
+
+    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/csv-roundtrip-{uuid.uuid4().hex}"
+    records = load(spark, base_dir, "building_records")
+    write_year_folders(records, target)
+    cols = [f.name for f in SCHEMAS["building_records"].fields]
+    return read_year_folders(spark, target, SCHEMAS["building_records"]).select(*cols)
+
