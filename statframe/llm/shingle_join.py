@@ -16,6 +16,10 @@ How the guarantee arises, for sets of x and y >= x shingles:
   through the groups until x // 8 + 1 of them have at most one empty part.  A
   set that runs out of groups is cut up anew by another hash, and so is every
   other such set.
+* Leaving the same shingles out of all sets cannot add differences.  The first
+  draws leave out the shingles of very common passages, so that documents do
+  not meet only because they share one.  Sets made of little else run out of
+  groups there and are signed with all their shingles.
 
 Sizes fall into bands that share a partition of the domain; a set within reach
 of the next band signs for both.
@@ -39,6 +43,12 @@ from .words import mix, shingle_sets, sums_per_text, text_slices
 BAND_RATIO = 1.5
 SIGNATURES_PER_GROUP = 1_000_000
 MAX_REDRAWS = 16
+DRAWS_WITHOUT_COMMON = 4
+COMMON_SHARE = 1 / 500
+COUNTED_AT_ONCE = 4_000_000
+CELLS = 128
+TILE_SETS = 4096
+BROADCAST_IDS = 2_000_000
 _U = np.uint64
 
 
@@ -50,12 +60,14 @@ def _band_edges(largest: int) -> np.ndarray:
     return np.array(edges)
 
 
-def signatures(owner: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(grams: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of many sets at once.
 
-    ``owner`` (ascending) and ``grams`` hold the shingles, ``sizes`` the size
-    of each set.  Returns the owning set and value of each signature.
+    ``grams`` holds the shingles set by set, ``sizes`` the size of each set and
+    ``common`` the shingles to leave out at first.  Returns the owning set and
+    value of each signature.
     """
+    rare = ~np.isin(grams, common)
     edges = _band_edges(int(sizes.max(initial=4)))
     begins = np.concatenate([[0], np.cumsum(sizes)])
     own = np.searchsorted(edges, sizes, side="right") - 1
@@ -74,6 +86,8 @@ def signatures(owner: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> tuple
         lengths = sizes[sets]
         which = np.repeat(np.arange(len(sets)), lengths)
         at = np.arange(len(which)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + begins[sets][which]
+        if redraw < DRAWS_WITHOUT_COMMON:
+            which, at = which[rare[at]], at[rare[at]]
         value = mix(grams[at] + _U(redraw * 0x2545F491 + 1))
         part = ((value >> _U(32)) * (groups * 3).astype(np.uint64)[which]) >> _U(32)
         content = np.zeros(room[-1], np.uint64)
@@ -124,7 +138,46 @@ def _summaries(words: int):
     return run
 
 
-def _signature_blocks(words: int, blocks: int):
+def _locally_common(words: int):
+    """Shingles common among the different sets of a batch, and in how many they are."""
+    def count(kept: list[np.ndarray], sets: int) -> pa.RecordBatch:
+        grams, counts = np.unique(np.concatenate(kept), return_counts=True)
+        often = counts >= max(2, sets * COMMON_SHARE / 2)
+        return pa.record_batch({"gram": pa.array(_as_long(grams[often])), "sets": pa.array(counts[often], pa.int64())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, size, seen = [], 0, np.zeros(0, np.uint64)
+        for batch in batches:
+            for _, owner, grams, sizes, prints in _sets(batch.column("text"), words):
+                fresh = np.zeros(len(sizes), bool)
+                fresh[np.unique(prints, return_index=True)[1]] = True
+                fresh &= ~np.isin(prints, seen)
+                seen = np.concatenate([seen, prints[fresh]])
+                kept.append(grams[fresh[owner]])
+                size += len(kept[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield count(kept, len(seen))
+                    kept, size, seen = [], 0, seen[:0]
+        if kept:
+            yield count(kept, len(seen))
+    return run
+
+
+def common_shingles(texts: DataFrame, words: int, sets: int) -> np.ndarray:
+    """Shingles that about one in 500 of the ``sets`` different sets has.
+
+    There are at most 500 times as many as an average set has shingles.  Which
+    ones are found affects the speed of the join, never its result.
+    """
+    rows = (
+        texts.select("text").mapInArrow(_locally_common(words), "gram long, sets long")
+        .groupBy("gram").agg(F.sum("sets").alias("sets"))
+        .where(F.col("sets") >= max(20, sets * COMMON_SHARE)).select("gram").toArrow()
+    )
+    return np.sort(rows.column("gram").to_numpy()).view(np.uint64)
+
+
+def _signature_blocks(words: int, blocks: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
@@ -135,7 +188,7 @@ def _signature_blocks(words: int, blocks: int):
                 fresh &= ~np.isin(prints, seen) & (sizes > 0)
                 seen = np.concatenate([seen, prints[fresh]])
                 keep = fresh[owner]
-                of, values = signatures(owner[keep], grams[keep], np.where(fresh, sizes, 0))
+                of, values = signatures(grams[keep], np.where(fresh, sizes, 0), common)
                 if not len(values):
                     continue
                 block = ((values >> _U(32)) * _U(blocks)) >> _U(32)
@@ -176,6 +229,64 @@ def _buckets(table: pa.Table) -> pa.Table:
     })
 
 
+def _cell_counts(owner: np.ndarray, grams: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles of each set fall into each of 128 cells, 255 at most."""
+    cells = owner * CELLS + (mix(grams) >> _U(57)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=n * CELLS), 255).astype(np.uint8).reshape(n, CELLS)
+
+
+def _near_counts(table: pa.Table) -> pa.Table:
+    """Pairs in a bucket, of different components, whose cell counts allow a link.
+
+    Counts that differ by more than (x + y) / 9 in total prove that the sets do.
+    """
+    bucket, sets, component, tile, low, high, size = (
+        table.column(c).to_numpy() for c in ("bucket", "set_hash", "component", "tile", "low", "high", "size"))
+    cells = np.frombuffer(b"".join(table.column("cells").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+    order = np.argsort(bucket, kind="stable")
+    ends = np.append(np.flatnonzero(np.diff(bucket[order])) + 1, len(order))
+    left, right, begin = [], [], 0
+    for end in ends:
+        own = order[begin:end]
+        begin = end
+        for k in range(len(own) - 1):
+            i, others = own[k], own[k + 1 :]
+            others = others[component[others] != component[i]]
+            if low[i] != high[i]:
+                others = others[tile[others] != tile[i]]
+            apart = np.abs(cells[others] - cells[i]).sum(axis=1)
+            near = others[apart * 9 <= size[others] + size[i]]
+            left.append(np.minimum(sets[near], sets[i]))
+            right.append(np.maximum(sets[near], sets[i]))
+    none = np.zeros(0, np.int64)
+    return pa.table({"a": np.concatenate([none, *left]), "b": np.concatenate([none, *right])})
+
+
+def _near_pairs(buckets: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of sets that share a bucket, are in different components and may be linked.
+
+    Large buckets are cut into tiles, and each pair of tiles is a group of its own.
+    """
+    placed = buckets.join(joined.toDF("set_hash", "component"), "set_hash", "left").withColumn(
+        "component", F.coalesce("component", "set_hash"))
+    split = (
+        placed.groupBy("bucket")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
+        .where("least <> most")
+        .select("bucket", F.ceil(F.col("members") / TILE_SETS).cast("int").alias("tiles"))
+    )
+    apart = placed.join(split, "bucket").checkpoint()
+    blocks = max(32, apart.count() // TILE_SETS)
+    return (
+        apart.join(sets.select("set_hash", "cells", (F.length("grams") / 8).cast("long").alias("size")), "set_hash")
+        .withColumn("tile", F.pmod(F.xxhash64("set_hash"), "tiles").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other"),
+                      "block": F.pmod("bucket", F.lit(blocks))})
+        .groupBy("block", "low", "high").applyInArrow(_near_counts, "a long, b long").distinct()
+    )
+
+
 def _set_values(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,6 +295,7 @@ def _set_values(words: int):
                 yield pa.record_batch({
                     "set_hash": pa.array(_as_long(prints)),
                     "grams": pa.array([np.sort(grams[e - n : e]).tobytes() for e, n in zip(ends, sizes)], pa.binary()),
+                    "cells": pa.array([c.tobytes() for c in _cell_counts(owner, grams, len(sizes))], pa.binary()),
                 })
     return run
 
@@ -204,6 +316,7 @@ def _similar(percent: int):
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
+    sets = sets.select("set_hash", "grams")
     return (
         pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
         .mapInArrow(_similar(percent), "a long, b long")
@@ -227,11 +340,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     summary = texts.mapInArrow(_summaries(words), f"id {id_type}, n_shingles long, set_hash long").checkpoint()
-    total = summary.agg(F.sum("n_shingles")).first()[0] or 0
-    blocks = max(32, total // SIGNATURES_PER_GROUP)
+    total, different = summary.agg(F.sum("n_shingles"), F.approx_count_distinct("set_hash")).first()
+    blocks = max(32, (total or 0) // SIGNATURES_PER_GROUP)
+    common = common_shingles(texts, words, different)
     buckets = (
         texts.select("text")
-        .mapInArrow(_signature_blocks(words, blocks), "block long, signatures binary, sets binary")
+        .mapInArrow(_signature_blocks(words, blocks, common), "block long, signatures binary, sets binary")
         .groupBy("block").applyInArrow(_buckets, "bucket long, set_hash long")
         .dropDuplicates(["bucket", "set_hash"]).checkpoint()
     )
@@ -240,10 +354,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         summary.join(buckets.select("set_hash").distinct(), "set_hash", "left_semi")
         .groupBy("set_hash").agg(F.min("id").alias("id"))
     )
+    chosen = chosen.select("id").checkpoint()
+    if chosen.count() <= BROADCAST_IDS:  # else both sides are shuffled
+        chosen = F.broadcast(chosen)
     sets = (
-        texts.join(chosen.select("id"), "id", "left_semi").select("text")
-        .mapInArrow(_set_values(words), "set_hash long, grams binary")
-        .dropDuplicates(["set_hash"]).persist(StorageLevel.DISK_ONLY)
+        texts.join(chosen, "id", "left_semi").select("text")
+        .mapInArrow(_set_values(words), "set_hash long, grams binary, cells binary")
+        .persist(StorageLevel.DISK_ONLY)
     )
     # first link each bucket's members with its smallest one ...
     hubs = buckets.groupBy("bucket").agg(F.min("set_hash").alias("a"))
@@ -251,15 +368,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = _linked(stars, sets, percent).checkpoint()
     joined = components(links)
     # ... then compare what is still apart
-    placed = buckets.join(joined.toDF("set_hash", "component"), "set_hash", "left").select(
-        "bucket", "set_hash", F.coalesce("component", "set_hash").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = placed.join(split.select("bucket"), "bucket", "left_semi")
-    rest = (
-        apart.toDF("bucket", "a", "of_a").join(apart.toDF("bucket", "b", "of_b"), "bucket")
-        .where("a < b and of_a <> of_b").select("a", "b").distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
+    rest = _near_pairs(buckets, sets, joined).join(stars, ["a", "b"], "left_anti")
     links = links.unionAll(_linked(rest, sets, percent))
     joined = components(links)
     sets.unpersist()
