@@ -22,12 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources.tables import load
+from .batches import join_narrow, small_batches
 from .words import text_slices, windows
 
 SEED_WORDS = 8
@@ -37,8 +39,8 @@ MISMATCH_COST = 4  # against 1 per equal word: four in five have to agree
 MAX_EXTENSION = 64
 JOIN_GAP = 6
 MIN_ALIGNED = 16
+NEAR_WORDS = 50
 MATCHES_PER_BLOCK = 50_000
-BROADCAST_IDS = 2_000_000
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -113,19 +115,23 @@ def best_chains(x: np.ndarray, y: np.ndarray) -> Iterator[list[int]]:
 
 
 def _chains(table: pa.Table) -> pa.Table:
-    """Chain the matches of each pair of documents in a block."""
+    """Chain the matches of each pair of documents in a block of later documents."""
+    table = table.sort_by([("b", "ascending"), ("at_b", "ascending")])
+    # a match with no other near it cannot be part of a long passage
+    b, at = table.column("b").combine_chunks(), table.column("at_b").to_numpy()
+    close = pc.equal(b[1:], b[:-1]).to_numpy(zero_copy_only=False) & (np.diff(at) <= NEAR_WORDS) & (np.diff(at) > 0)
+    table = table.filter(pa.array(np.append(close, False) | np.append(False, close)))
     table = table.sort_by([("a", "ascending"), ("b", "ascending")])
     a, b = table.column("a").combine_chunks(), table.column("b").combine_chunks()
-    new = pa.compute.or_(pa.compute.not_equal(a[1:], a[:-1]), pa.compute.not_equal(b[1:], b[:-1]))
+    if not len(a):
+        return pa.table({"a": a, "b": b, "chains": pa.array([], pa.list_(pa.binary()))})
+    new = pc.or_(pc.not_equal(a[1:], a[:-1]), pc.not_equal(b[1:], b[:-1]))
     cuts = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1).tolist(), len(a)]
     x, y = table.column("at_a").to_numpy(), table.column("at_b").to_numpy()
-    first, chained = [], []
-    for i, j in zip(cuts, cuts[1:]):
-        for chain in best_chains(x[i:j], y[i:j]):
-            first.append(i)
-            chained.append(np.stack([x[i:j][chain], y[i:j][chain]]).astype(np.int32).tobytes())
-    rows = pa.array(first, pa.int64())
-    return pa.table({"a": a.take(rows), "b": b.take(rows), "chain": pa.array(chained, pa.binary())})
+    chained = [[np.stack([x[i:j][chain], y[i:j][chain]]).astype(np.int32).tobytes() for chain in best_chains(x[i:j], y[i:j])]
+               for i, j in zip(cuts, cuts[1:])]
+    rows = pa.array(cuts[:-1], pa.int64())
+    return pa.table({"a": a.take(rows), "b": b.take(rows), "chains": pa.array(chained, pa.list_(pa.binary()))})
 
 
 def _reach(x: np.ndarray, y: np.ndarray) -> int:
@@ -179,14 +185,15 @@ def align(x: np.ndarray, y: np.ndarray, chain: np.ndarray) -> list[tuple[int, in
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, begins, ends = [], [], []
-        columns = (batch.column(c) for c in ("words_a", "words_b", "chain"))
-        for row, (x, y, chain) in enumerate(zip(*columns)):
+        columns = (batch.column(c) for c in ("words_a", "words_b", "chains"))
+        for row, (x, y, chains) in enumerate(zip(*columns)):
             x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-            for _, _, begin, end in align(x, y, np.frombuffer(chain.as_buffer(), np.int32).reshape(2, -1)):
-                if end - begin >= MIN_ALIGNED:
-                    rows.append(row)
-                    begins.append(begin)
-                    ends.append(end)
+            for chain in chains.as_py():
+                for _, _, begin, end in align(x, y, np.frombuffer(chain, np.int32).reshape(2, -1)):
+                    if end - begin >= MIN_ALIGNED:
+                        rows.append(row)
+                        begins.append(begin)
+                        ends.append(end)
         at = pa.array(rows, pa.int64())
         yield pa.record_batch({"id": batch.column("b").take(at), "source": batch.column("a").take(at),
                                "begin": pa.array(begins, pa.int32()), "end": pa.array(ends, pa.int32())})
@@ -227,21 +234,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     blocks = max(32, found.count() // MATCHES_PER_BLOCK)
     chains = (
-        matches.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(blocks)))
-        .groupBy("block").applyInArrow(_chains, f"a {kind}, b {kind}, chain binary").checkpoint()
+        matches.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks)))
+        .groupBy("block").applyInArrow(_chains, f"a {kind}, b {kind}, chains array<binary>").checkpoint()
     )
-    wanted = chains.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_IDS:  # else both sides are shuffled
-        wanted = F.broadcast(wanted)
+    wanted = chains.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     words = (
-        texts.join(wanted, "id", "left_semi").mapInArrow(_word_hashes, f"id {kind}, words binary")
+        join_narrow(texts, wanted, "id", "left_semi").mapInArrow(_word_hashes, f"id {kind}, words binary")
         .persist(StorageLevel.DISK_ONLY)
     )
-    stretches = (
-        chains.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
-        .mapInArrow(_aligned, f"id {kind}, source {kind}, begin int, end int")
-        .checkpoint()
-    )
+    with small_batches(spark):
+        stretches = (
+            chains.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+            .mapInArrow(_aligned, f"id {kind}, source {kind}, begin int, end int")
+            .checkpoint()
+        )
     words.unpersist()
     # a stretch starts a passage unless an earlier one reaches it
     reach = F.expr("max(end) over (partition by id order by begin, end, source rows between unbounded preceding and 1 preceding)")
@@ -255,35 +261,31 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        spans = batch.column("spans").to_pylist()
-        for part in text_slices(batch.column("text")):
-            for k in range(part.n):
-                text = part.data[part.edges[k] : part.edges[k + 1]].tobytes()
-                starts, at, kept = part.starts[part.words[k] : part.words[k + 1]] - part.edges[k], 0, []
-                for span in sorted(spans[part.first + k] or [], key=lambda s: s["begin"]):
-                    if span["begin"] < len(starts):
-                        kept.append(text[at : starts[span["begin"]]])
-                        at = starts[span["end"]] if span["end"] < len(starts) else len(text)
-                texts.append(b"".join([*kept, text[at:]]).decode())
-        yield batch.drop_columns(["spans", "text"]).append_column("text", pa.array(texts, pa.string()))
+def _without(text_col: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, column = batch.schema.get_field_index(text_col), batch.column(text_col)
+            texts = []
+            for part in text_slices(column):
+                for k, spans in enumerate(batch.column("_spans").slice(part.first, part.n)):
+                    if not spans.is_valid:
+                        texts.append(column[part.first + k].as_py())
+                        continue
+                    text = part.data[part.edges[k] : part.edges[k + 1]].tobytes()
+                    starts, at, kept = part.starts[part.words[k] : part.words[k + 1]] - part.edges[k], 0, []
+                    for begin, end in sorted((s["begin"], s["end"]) for s in spans.as_py()):
+                        if begin < len(starts):
+                            kept.append(text[at : starts[begin]])
+                            at = starts[end] if end < len(starts) else len(text)
+                    texts.append(b"".join([*kept, text[at:]]).decode())
+            yield batch.set_column(place, text_col, pa.array(texts, pa.string())).drop_columns(["_spans"])
+    return run
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut ``passages`` out of the texts of ``docs``; all other columns stay as they are."""
-    spans = passages.groupBy(id_col).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    cut = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(spans.withColumnRenamed(id_col, "id"), "id")
-        .select("id", "text", "spans")
-    )
-    kind = docs.schema[id_col].dataType.simpleString()
-    changed = cut.mapInArrow(_without, f"id {kind}, text string").toDF("_id", "_text").dropDuplicates(["_id"])
-    return (
-        docs.join(changed, docs[id_col] == changed["_id"], "left")
-        .withColumn(text_col, F.coalesce("_text", text_col)).select(docs.columns)
-    )
+    spans = passages.groupBy(id_col).agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    return join_narrow(docs, spans, id_col, "left").select(*docs.columns, "_spans").mapInArrow(_without(text_col), docs.schema)
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources.tables import load
+from .batches import join_narrow, small_batches
 from .components import components
 from .words import mix, shingle_sets, sums_per_text, text_slices
 
@@ -48,7 +49,6 @@ COMMON_SHARE = 1 / 500
 COUNTED_AT_ONCE = 4_000_000
 CELLS = 128
 TILE_SETS = 4096
-BROADCAST_IDS = 2_000_000
 _U = np.uint64
 
 
@@ -197,7 +197,7 @@ def _signature_blocks(words: int, blocks: int, common: np.ndarray):
                 ends = [*cuts[1:], len(order)]
                 yield pa.record_batch({
                     "block": pa.array(_as_long(block[order][cuts])),
-                    "signatures": pa.array([values[order[i:j]].tobytes() for i, j in zip(cuts, ends)], pa.binary()),
+                    "signatures": pa.array([values[order[i:j]].astype(np.uint32).tobytes() for i, j in zip(cuts, ends)], pa.binary()),
                     "sets": pa.array([prints[of[order[i:j]]].tobytes() for i, j in zip(cuts, ends)], pa.binary()),
                 })
     return run
@@ -205,7 +205,8 @@ def _signature_blocks(words: int, blocks: int, common: np.ndarray):
 
 def _buckets(table: pa.Table) -> pa.Table:
     """Sets that share a signature, one bucket for each distinct group of sets."""
-    values = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("signatures")])
+    # the low half is enough to tell a block's signatures apart; a rare mix-up only adds a candidate
+    values = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("signatures")])
     sets = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("sets")])
     order = np.argsort(values, kind="stable")
     values, sets = values[order], sets[order]
@@ -262,7 +263,7 @@ def _near_counts(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate([none, *left]), "b": np.concatenate([none, *right])})
 
 
-def _near_pairs(buckets: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+def _near_pairs(buckets: DataFrame, cells: DataFrame, joined: DataFrame) -> DataFrame:
     """Pairs of sets that share a bucket, are in different components and may be linked.
 
     Large buckets are cut into tiles, and each pair of tiles is a group of its own.
@@ -278,7 +279,7 @@ def _near_pairs(buckets: DataFrame, sets: DataFrame, joined: DataFrame) -> DataF
     apart = placed.join(split, "bucket").checkpoint()
     blocks = max(32, apart.count() // TILE_SETS)
     return (
-        apart.join(sets.select("set_hash", "cells", (F.length("grams") / 8).cast("long").alias("size")), "set_hash")
+        apart.join(cells, "set_hash")
         .withColumn("tile", F.pmod(F.xxhash64("set_hash"), "tiles").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other"),
@@ -287,6 +288,18 @@ def _near_pairs(buckets: DataFrame, sets: DataFrame, joined: DataFrame) -> DataF
     )
 
 
+def _set_cells(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, owner, grams, sizes, prints in _sets(batch.column("text"), words):
+                yield pa.record_batch({
+                    "set_hash": pa.array(_as_long(prints)),
+                    "cells": pa.array([c.tobytes() for c in _cell_counts(owner, grams, len(sizes))], pa.binary()),
+                    "size": pa.array(sizes, pa.int64()),
+                })
+    return run
+
+
 def _set_values(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,11 +308,19 @@ def _set_values(words: int):
                 yield pa.record_batch({
                     "set_hash": pa.array(_as_long(prints)),
                     "grams": pa.array([np.sort(grams[e - n : e]).tobytes() for e, n in zip(ends, sizes)], pa.binary()),
-                    "cells": pa.array([c.tobytes() for c in _cell_counts(owner, grams, len(sizes))], pa.binary()),
                 })
     return run
 
 
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose cell counts allow a link."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+                for c in ("cells_a", "cells_b"))
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array(np.abs(x - y).sum(axis=1) * 9 <= sizes))
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,13 +335,19 @@ def _similar(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
-    sets = sets.select("set_hash", "grams")
-    return (
-        pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
-        .mapInArrow(_similar(percent), "a long, b long")
-    )
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_hash")).distinct()
+    sets = join_narrow(texts, chosen.join(wanted, "set_hash", "left_semi").select("id"), "id", "left_semi").mapInArrow(
+        _set_values(words), "set_hash long, grams binary").persist(StorageLevel.DISK_ONLY)
+    with small_batches(pairs.sparkSession):
+        links = (
+            pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
+            .mapInArrow(_similar(percent), "a long, b long").checkpoint()
+        )
+    sets.unpersist()
+    return links
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5) -> DataFrame:
@@ -352,26 +379,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # one text stands for all its copies; only texts in some bucket are fetched
     chosen = (
         summary.join(buckets.select("set_hash").distinct(), "set_hash", "left_semi")
-        .groupBy("set_hash").agg(F.min("id").alias("id"))
-    )
-    chosen = chosen.select("id").checkpoint()
-    if chosen.count() <= BROADCAST_IDS:  # else both sides are shuffled
-        chosen = F.broadcast(chosen)
-    sets = (
-        texts.join(chosen, "id", "left_semi").select("text")
-        .mapInArrow(_set_values(words), "set_hash long, grams binary, cells binary")
-        .persist(StorageLevel.DISK_ONLY)
+        .groupBy("set_hash").agg(F.min("id").alias("id")).checkpoint()
     )
+    cells = join_narrow(texts, chosen.select("id"), "id", "left_semi").mapInArrow(
+        _set_cells(words), "set_hash long, cells binary, size long").dropDuplicates(["set_hash"]).checkpoint()
     # first link each bucket's members with its smallest one ...
     hubs = buckets.groupBy("bucket").agg(F.min("set_hash").alias("a"))
-    stars = buckets.join(hubs, "bucket").select("a", F.col("set_hash").alias("b")).where("a <> b").distinct()
-    links = _linked(stars, sets, percent).checkpoint()
-    joined = components(links)
+    stars = (
+        buckets.join(hubs, "bucket").select("a", F.col("set_hash").alias("b")).where("a <> b").distinct()
+        .join(cells.toDF("a", "cells_a", "size_a"), "a").join(cells.toDF("b", "cells_b", "size_b"), "b")
+        .mapInArrow(_plausible, "a long, b long").checkpoint()
+    )
+    links = _linked(stars, texts, chosen, words, percent)
     # ... then compare what is still apart
-    rest = _near_pairs(buckets, sets, joined).join(stars, ["a", "b"], "left_anti")
-    links = links.unionAll(_linked(rest, sets, percent))
-    joined = components(links)
-    sets.unpersist()
+    rest = _near_pairs(buckets, cells, components(links)).join(stars, ["a", "b"], "left_anti")
+    joined = components(links.unionAll(_linked(rest, texts, chosen, words, percent)))
     grouped = summary.join(joined.toDF("set_hash", "component"), "set_hash", "left").withColumn(
         "component", F.coalesce("component", "set_hash"))
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
