@@ -112,4 +112,4 @@ def pivot_longer(df: DataFrame, ids: list[str], cols: list[str], names_to: str,
 def whole_number(c: Column) -> Column:
     """Trimmed text read as a non-negative whole number; anything else null."""
     t = F.trim(c)
-    return F.when(t.rlike("^[0-9]+$"), t.cast("long").cast("int"))
+    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))

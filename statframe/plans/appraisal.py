@@ -15,6 +15,8 @@ test package with salted pseudonyms.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,15 @@ def history_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def assessed_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with an assessed value in any published version of their 2019 A1 row."""
+    rows = single_family(spark, base_dir).where((F.col("yr") == TARGET_YEAR) & F.col("assessed_val").isNotNull())
+    return rows.select("acct").distinct()
+
+
 CURRENT_SQL = """
+ever AS (SELECT trim(acct) AS acct_t FROM appraisal_accounts
+         WHERE trim(state_class) = 'A1' AND yr = 2019 AND assessed_val IS NOT NULL),
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT trim(acct) AS acct_t, *, coalesce(bld_area, bld_ar) AS building_area_c,
@@ -106,7 +116,7 @@ def _build_history(spark: SparkSession, base_dir: str, salt: str) -> DataFrame:
         ]
     t = f"r{TARGET_YEAR}"
     cols += [
-        blank_to_null(F.col(f"{t}.school_dist")).cast("int").alias("school_dist"),
+        blank_to_null(F.col(f"{t}.school_dist")).try_cast("int").alias("school_dist"),
         pseudonym(salt, blank_to_null(F.col(f"{t}.map_facet"))).alias("zone"),
         pseudonym(salt, blank_to_null(F.col(f"{t}.neighborhood_code"))).alias("subneighborhood"),
         pseudonym(salt, blank_to_null(F.col(f"{t}.neighborhood_grp"))).alias("neighborhood"),
@@ -127,7 +137,8 @@ def appraisal_history(
     is saved and reused after a stop instead of being rebuilt.
     """
     if stage_dir:
-        return materialize(spark, f"{stage_dir}/appraisal_history", lambda: _build_history(spark, base_dir, salt))
+        made_from = hashlib.sha256(f"{base_dir}\n{salt}".encode()).hexdigest()[:16]
+        return materialize(spark, f"{stage_dir}/appraisal_history-{made_from}", lambda: _build_history(spark, base_dir, salt))
     return _build_history(spark, base_dir, salt)
 
 
@@ -185,13 +196,13 @@ HISTORY_LONG_SQL = (
 
 
 # ------------------------------------------------------------ building rolls
-def _details(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+def _details(spark: SparkSession, base_dir: str, table: str, accounts=history_accounts) -> DataFrame:
     """Detail rows of history accounts: keys trimmed, exact repeats once.
 
-    The semi-join keeps only history accounts before any aggregation.
+    The semi-join keeps only the ``accounts`` asked for before any aggregation.
     """
     d = load(spark, base_dir, table).withColumn("acct", F.trim("acct")).distinct()
-    return d.join(history_accounts(spark, base_dir), "acct", "left_semi")
+    return d.join(accounts(spark, base_dir), "acct", "left_semi")
 
 
 EXTERIOR_GROUPS = {
@@ -220,7 +231,7 @@ def exterior_area_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup_categories(d, ["acct", "yr"], label, F.col("area"), groups)
 
 
-def _rollup_sql(table, label, value, groups, extra=""):
+def _rollup_sql(table, label, value, groups, extra="", accounts="hist"):
     cols = []
     for name, members in groups.items():
         if isinstance(members, str):
@@ -231,7 +242,7 @@ def _rollup_sql(table, label, value, groups, extra=""):
     return (
         "WITH " + CURRENT_SQL + f", d AS (SELECT DISTINCT trim(acct) AS acct, * EXCLUDE (acct) FROM {table}) "
         f"SELECT acct, yr, " + ", ".join(cols) + extra
-        + " FROM d WHERE acct IN (SELECT acct_t FROM hist) GROUP BY acct, yr"
+        + f" FROM d WHERE acct IN (SELECT acct_t FROM {accounts}) GROUP BY acct, yr"
     )
 
 
@@ -254,7 +265,7 @@ ELEVATOR_LABELS = ["Elevator Stops", "Elev:  Elect / Pass"]
 def fixture_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Floors, bathrooms, rooms, bedrooms, fireplaces and an elevator flag per
     history account and year (labels compared exactly)."""
-    d = _details(spark, base_dir, "fixture_counts")
+    d = _details(spark, base_dir, "fixture_counts", assessed_accounts)
     groups = dict(FIXTURE_GROUPS)
     groups["_elev"] = ELEVATOR_LABELS
     r = rollup_categories(d, ["acct", "yr"], F.col("type_dscr"), F.col("units"), groups)
@@ -265,6 +276,7 @@ FIXTURE_ROLLUP_SQL = _rollup_sql(
     "fixture_counts", "type_dscr", "units", {**FIXTURE_GROUPS},
     extra=", coalesce(sum(CASE WHEN type_dscr IN ('Elevator Stops', 'Elev:  Elect / Pass') "
           "THEN coalesce(units, 0) END), 0) > 0 AS elevator",
+    accounts="ever",
 )
 
 
@@ -272,7 +284,7 @@ def quality_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality grade, its wording, year built and year remodelled of the first
     building per history account and year.  Conflicting records resolve to
     the latest remodel, then the latest build year, then the first grade."""
-    d = _details(spark, base_dir, "building_records").where(F.col("bld_num") == 1)
+    d = _details(spark, base_dir, "building_records", assessed_accounts).where(F.col("bld_num") == 1)
     rec = d.select(
         "acct",
         "yr",
@@ -296,7 +308,7 @@ d AS (SELECT DISTINCT trim(acct) AS acct, yr, trim(qa_cd) AS quality, dscr AS qu
       FROM building_records WHERE bld_num = 1),
 r AS (SELECT *, row_number() OVER (PARTITION BY acct, yr ORDER BY year_remodeled DESC NULLS LAST,
                  year_built DESC, quality, quality_description) AS rn
-      FROM d WHERE acct IN (SELECT acct_t FROM hist))
+      FROM d WHERE acct IN (SELECT acct_t FROM ever))
 SELECT acct, yr, quality, quality_description, year_built, year_remodeled FROM r WHERE rn = 1
 """
 )

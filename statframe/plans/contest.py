@@ -26,8 +26,7 @@ from ..operators.ordering import after_cut, hash_rank_cuts
 from ..sources.tables import load
 
 DEADLINE = "2025-05-14 23:55:00"
-#: Mean squared error of the reference's constant model on its public board,
-#: used as the grading baseline unless another is given.
+#: Mean squared error that earns no credit on the public board, unless another is given.
 BASELINE_MSE = 700.703
 GROUP_KEYS = ["county", "subgroup_name", "assessment_name"]
 
@@ -677,14 +676,16 @@ def fairness_gaps(
     def rates(name, g):
         ing = F.col("subgroup_name") == g
         return [
-            (F.count(F.when(ing & pred, 1)) / F.count(F.when(ing, 1))).alias(f"positive_rate_{name}"),
+            F.try_divide(F.count(F.when(ing & pred, 1)), F.count(F.when(ing, 1)).cast("double")).alias(
+                f"positive_rate_{name}"
+            ),
             F.try_divide(F.count(F.when(ing & pred & pos, 1)), F.count(F.when(ing & pos, 1)).cast("double")).alias(
                 f"tpr_{name}"
             ),
         ]
 
     agg = rows.groupBy("team", "entry").agg(*rates("a", group_a), *rates("b", group_b))
-    return agg.select(
+    return subs.select("team", "entry").distinct().join(agg, ["team", "entry"], "left").select(
         "team",
         "entry",
         "positive_rate_a",
@@ -714,7 +715,8 @@ a AS (SELECT team, entry,
         count(CASE WHEN g = 'Not Economically Disadvantaged' AND pred AND pos THEN 1 END)
           / nullif(count(CASE WHEN g = 'Not Economically Disadvantaged' AND pos THEN 1 END), 0)::DOUBLE AS tpr_b
       FROM r GROUP BY 1, 2)
-SELECT *, positive_rate_a - positive_rate_b AS parity_gap, tpr_a - tpr_b AS opportunity_gap FROM a
+SELECT *, positive_rate_a - positive_rate_b AS parity_gap, tpr_a - tpr_b AS opportunity_gap
+FROM (SELECT DISTINCT team, entry FROM submissions) LEFT JOIN a USING (team, entry)
 """
 
 

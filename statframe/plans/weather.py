@@ -137,7 +137,7 @@ def raw_readings(payloads: DataFrame, sites: DataFrame) -> DataFrame:
         F.inline(F.arrays_zip(F.col("time").alias("t"), F.col("temperature_2m").alias("temperature"))),
     ).select(
         "site_id",
-        F.to_timestamp_ntz(F.col("t"), F.lit("yyyy-MM-dd'T'HH:mm")).alias("ts"),
+        F.col("t").try_cast("timestamp_ntz").alias("ts"),
         F.col("temperature").cast("double").alias("temperature"),
         "requested_at",
         "payload_id",

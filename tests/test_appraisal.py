@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from statframe.plans import appraisal as A
@@ -33,9 +35,12 @@ def test_matches_sql(spark, scale, job, sql, key):
 def test_history_stage_is_reused(spark, scratch_dir):
     base = data_dir("sf0.001")
     first = A.appraisal_history(spark, base, stage_dir=scratch_dir).count()
-    # a second run reads the saved stage, even from another input folder
-    again = A.appraisal_history(spark, data_dir("sf0.01"), stage_dir=scratch_dir).count()
-    assert first == again
+    saved = set(os.listdir(scratch_dir))
+    assert A.appraisal_history(spark, base, stage_dir=scratch_dir).count() == first
+    assert set(os.listdir(scratch_dir)) == saved
+    # other inputs get a stage of their own
+    other = data_dir("sf0.01")
+    assert A.appraisal_history(spark, other, stage_dir=scratch_dir).count() == A.appraisal_history(spark, other).count()
 
 
 @pytest.mark.parametrize("scale", SCALES)
