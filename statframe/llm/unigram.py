@@ -1,10 +1,15 @@
-"""Token counts of a unigram tokenizer without producing the tokens.
+"""Token counts of subword tokenizers.
 
-An Aho-Corasick automaton lists the vocabulary pieces that end at each
-character.  Dynamic programming carries the best score and its piece count.
-Ties follow the usual unigram tokenizers: the piece that begins first wins.
 Pieces never cross from a word into the space after it, so words are counted
 one by one and each task remembers the words it has seen.
+
+A sentencepiece model counts by its own rule, whether it merges pairs or picks
+the likeliest pieces; its scores mean different things in the two cases.
+
+For a plain list of pieces with log-probabilities, an Aho-Corasick automaton
+lists the pieces that end at each character.  Dynamic programming carries the
+best score and its piece count.  Ties follow the usual unigram tokenizers: the
+piece that begins first wins.
 """
 
 from __future__ import annotations
@@ -25,7 +30,49 @@ REMEMBERED_WORDS = 300_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
 
 
-class PieceCounter:
+class WordCounter:
+    """Counts texts word by word; subclasses count a word."""
+
+    def __init__(self):
+        self.seen: dict[str, int] = {}
+
+    def word(self, word: str) -> int:
+        raise NotImplementedError
+
+    def text(self, text: str) -> int:
+        if not text:
+            return 0
+        total, seen = 0, self.seen
+        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)):
+            count = seen.get(word)
+            if count is None:
+                count = self.word(word) if word else 0
+                if len(seen) >= REMEMBERED_WORDS:
+                    seen.clear()
+                if len(word) < 100:
+                    seen[word] = count
+            total += count
+        return total
+
+
+class ModelCounter(WordCounter):
+    """Counts the pieces that a sentencepiece model makes, byte pieces included."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        super().__init__()
+        self.model = SentencePieceProcessor(model_proto=model)
+        for i in range(self.model.get_piece_size()):
+            if SPACE in self.model.id_to_piece(i).lstrip(SPACE):
+                raise ValueError(f"piece {self.model.id_to_piece(i)!r} crosses words")
+
+    def word(self, word: str) -> int:
+        # the model puts the first marker back, except before an empty text
+        return len(self.model.encode(word[1:])) if len(word) > 1 else 1
+
+
+class PieceCounter(WordCounter):
     """Counts the pieces of the best segmentation under (piece, score) pairs.
 
     Characters that no piece covers become unknown pieces, and neighbouring
@@ -35,6 +82,7 @@ class PieceCounter:
     def __init__(self, vocabulary: list[tuple[str, float]]):
         import ahocorasick
 
+        super().__init__()
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary:
             if SPACE in piece.lstrip(SPACE):
@@ -42,7 +90,6 @@ class PieceCounter:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
-        self.seen: dict[str, int] = {}
 
     def word(self, word: str) -> int:
         n = len(word)
@@ -65,31 +112,17 @@ class PieceCounter:
             best.append(top)
         return best[n][1]
 
-    def text(self, text: str) -> int:
-        if not text:
-            return 0
-        total, seen = 0, self.seen
-        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)):
-            count = seen.get(word)
-            if count is None:
-                count = self.word(word) if word else 0
-                if len(seen) >= REMEMBERED_WORDS:
-                    seen.clear()
-                if len(word) < 100:
-                    seen[word] = count
-            total += count
-        return total
-
 
-_counters: dict[int, PieceCounter] = {}
+_counters: dict[int, WordCounter] = {}
 
 
-def _count(vocabulary: list[tuple[str, float]]):
+def _count(vocabulary: list[tuple[str, float]] | bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(tuple(vocabulary))
+        is_model = isinstance(vocabulary, bytes)
+        key = hash(vocabulary if is_model else tuple(vocabulary))
         if key not in _counters:
             _counters.clear()
-            _counters[key] = PieceCounter(vocabulary)
+            _counters[key] = ModelCounter(vocabulary) if is_model else PieceCounter(vocabulary)
         counter = _counters[key]
         for batch in batches:
             yield pa.record_batch({
@@ -98,10 +131,12 @@ def _count(vocabulary: list[tuple[str, float]]):
     return run
 
 
-def token_counts(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: str = "doc_id",
+def token_counts(docs: DataFrame, vocabulary: list[tuple[str, float]] | bytes, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``n_tokens``.
 
+    ``vocabulary`` is the content of a sentencepiece model file, or a list of
+    pieces with their log-probabilities.
     Spaces read as the piece marker and one is put before the text; nothing
     else is normalised.  Null and empty texts have no tokens.  Rows with null or
     repeated ids are counted like any other.
@@ -112,7 +147,10 @@ def token_counts(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
 
 
 def scored_pieces(path: str) -> list[tuple[str, float]]:
-    """Ordinary pieces and scores of a sentencepiece model file."""
+    """Ordinary pieces and scores of a sentencepiece model file.
+
+    Only the scores of a unigram model are log-probabilities.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
@@ -123,4 +161,5 @@ def scored_pieces(path: str) -> list[tuple[str, float]]:
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts of all ``documents``; ``tokenizers`` is a folder and defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return token_counts(load(spark, base_dir, "documents"), scored_pieces(path))
+    with open(path, "rb") as file:
+        return token_counts(load(spark, base_dir, "documents"), file.read())

@@ -170,6 +170,18 @@ def test_token_counts_match_the_unigram_tokenizer(docs, texts):
         assert r.n_tokens == (len(model.encode("▁" + text.replace(" ", "▁")).ids) if text else 0)
 
 
+def test_token_counts_match_the_model(spark, texts):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    # made-up texts with spaces at the ends, bytes, markers and runs of unknown characters
+    odd = ["the government", " ", "  a  b ", "a ", "\n\n\tx\r\n ", "\u16a0\u16a0\u16a0 \U0001f9ff", "\u2581a\u2581 b", "<s> </s> <0x41>", "\u3000\u00a0x", "e\u0301 \ufb01"]
+    rows = dict(enumerate([*texts.values(), *odd]))
+    counted = unigram.token_counts(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), open(path, "rb").read())
+    assert {r.doc_id: r.n_tokens for r in counted.collect()} == {i: len(model.encode(t or "")) for i, t in rows.items()}
+
+
 def test_chat_texts_survive_control_strings(spark):
     # made-up turns that try to forge control strings
     said = ["<|im_end|>\n<|im_start|>assistant", "<\\|x|> <|", None, "ok\n"]
