@@ -2,9 +2,8 @@
 
 A passage is found in three steps:
 
-1. Seeds.  Of every 20 consecutive runs of eight words the one with the
-   smallest hash is a seed, so any equal stretch of 27 words shares one.  Every
-   occurrence is matched with the smallest document that has the seed, which
+1. Seeds.  Every run of eight words that two or more documents have is a seed.
+   Every occurrence is matched with the smallest document that has it, which
    keeps the matches linear in the occurrences however common a passage is.
 2. Chains.  Matches between two documents that keep their order are chained;
    gaps cost a tenth of a point per word.  A Fenwick tree over positions finds
@@ -30,45 +29,95 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from ..sources.tables import load
 from .batches import join_narrow, small_batches
-from .words import text_slices, windows
+from .words import SLICE_BYTES, text_slices, windows
 
 SEED_WORDS = 8
-SEED_WINDOW = 20
+SEED_LENGTHS = (SEED_WORDS,)
 GAP_COST = 0.1
 MISMATCH_COST = 4  # against 1 per equal word: four in five have to agree
 MAX_EXTENSION = 64
 JOIN_GAP = 6
 MIN_ALIGNED = 16
-NEAR_WORDS = 50
-MATCHES_PER_BLOCK = 50_000
+CHARS_PER_BLOCK = 12_000_000
+ROWS_PER_BLOCK = 4_000
 
 
-def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every ``width`` consecutive values."""
-    span = 1
-    while span * 2 <= width:
-        values = np.minimum(values[:-span], values[span:]) if len(values) > span else values[:0]
-        span *= 2
-    rest = width - span
-    return np.minimum(values[: len(values) - rest], values[rest:]) if rest and len(values) > rest else values
+def _runs(blocks: int):
+    """Hash all runs of words and deal them over blocks, a few bytes for each run."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text"), 3 * SLICE_BYTES):
+                hashes, owners = part.hashes(fold=True), part.owner()
+                ids = batch.column("id").slice(part.first, part.n)
+                for length in SEED_LENGTHS:
+                    at, runs = windows(hashes, part, length)
+                    if not len(at):
+                        continue
+                    block = (((runs >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int32)
+                    order = np.argsort(block, kind="stable")
+                    cuts = [*np.flatnonzero(np.diff(block[order], prepend=-1)).tolist(), len(order)]
+                    for i, j in zip(cuts, cuts[1:]):
+                        own = order[i:j]
+                        texts, counts = np.unique(owners[at[own]], return_counts=True)
+                        steps = np.diff(at[own], prepend=0).astype(np.uint32)
+                        yield pa.record_batch({
+                            "block": pa.array([block[own[0]]], pa.int32()),
+                            "length": pa.array([length], pa.int32()),
+                            "ids": pa.array([ids.take(pa.array(texts)).to_pylist()], pa.list_(ids.type)),
+                            "texts": pa.array([np.stack([counts, part.words[texts]]).astype(np.int32).tobytes()], pa.binary()),
+                            # the high bytes of the steps are mostly zero and compress well side by side
+                            "steps": pa.array([steps.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
+                            "runs": pa.array([runs[own].astype(np.uint32).tobytes()], pa.binary()),
+                        })
+    return run
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch.column("text")):
-            at, runs = windows(part.hashes(fold=True), part, SEED_WORDS)
-            if not len(at):
-                continue
-            owner = part.owner()[at]
-            minima = np.unique(_window_minima(runs, SEED_WINDOW))
-            # windows that reach into the next text only add a few seeds
-            chosen = np.isin(runs, minima)
-            owner, at, runs = owner[chosen], at[chosen], runs[chosen]
-            yield pa.record_batch({
-                "seed": pa.array(runs.view(np.int64)),
-                "id": batch.column("id").slice(part.first, part.n).take(pa.array(owner)),
-                "at": pa.array((at - part.words[owner]).astype(np.int32)),
-            })
+def _matches(table: pa.Table) -> pa.Table:
+    """Match the occurrences of each run with the smallest document that has it.
+
+    The low half of a hash tells the runs of a block apart; alignment sorts out
+    the rare mix-up.  Returns one row per pair of documents.
+    """
+    ids = pa.chunked_array([c.flatten() for c in table.column("ids").chunks]).combine_chunks()
+    ranks = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.uint64)
+    counts, at = [], []
+    for texts, steps in zip(table.column("texts"), table.column("steps")):
+        n, begin = np.frombuffer(texts.as_buffer(), np.int32).reshape(2, -1)
+        step = np.ascontiguousarray(np.frombuffer(steps.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        counts.append(n)
+        at.append((np.cumsum(step, dtype=np.int64) - np.repeat(begin, n)).astype(np.int32))
+    text, at = np.repeat(np.arange(len(ids), dtype=np.int32), np.concatenate(counts)), np.concatenate(at)
+    runs = np.concatenate([np.frombuffer(r.as_buffer(), np.uint32) for r in table.column("runs")])
+    key = (runs.astype(np.uint64) << np.uint64(32)) | ranks[text]
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    first = np.flatnonzero(np.append(True, (key[1:] >> np.uint64(32)) != (key[:-1] >> np.uint64(32))))
+    origin = np.repeat(first, np.diff(np.append(first, len(key))))
+    later = np.flatnonzero(key != key[origin])
+    a, b = order[origin[later]], order[later]
+    pair = (ranks[text[a]] << np.uint64(32)) | ranks[text[b]]
+    order = np.argsort(pair, kind="stable")
+    a, b, pair = a[order], b[order], pair[order]
+    cuts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])) if len(pair) else np.zeros(0, np.int64)
+    edges = (np.append(cuts, len(pair)) * 8).astype(np.int32)
+    places = np.stack([at[a], at[b]], axis=1)
+    return pa.table({
+        "a": ids.take(pa.array(text[a[cuts]])), "b": ids.take(pa.array(text[b[cuts]])),
+        "places": pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(edges), pa.py_buffer(places.tobytes())]),
+    })
+
+
+def _thinned(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out matches whose words the matches around them cover."""
+    shift = y.astype(np.int64) - x
+    order = np.lexsort((y, shift))
+    x, y, shift = x[order], y[order], shift[order]
+    follows = (shift[1:] == shift[:-1]) & (y[1:] - y[:-1] <= 1)
+    begins = np.flatnonzero(np.append(True, ~follows))
+    offset = y - np.repeat(y[begins], np.diff(np.append(begins, len(y))))
+    fresh = np.append(True, (shift[1:] != shift[:-1]) | (y[1:] != y[:-1]))
+    keep = fresh & ((offset % SEED_WORDS == 0) | np.append(~follows, True))
+    return x[keep], y[keep]
 
 
 def best_chains(x: np.ndarray, y: np.ndarray) -> Iterator[list[int]]:
@@ -116,20 +165,14 @@ def best_chains(x: np.ndarray, y: np.ndarray) -> Iterator[list[int]]:
 
 def _chains(table: pa.Table) -> pa.Table:
     """Chain the matches of each pair of documents in a block of later documents."""
-    table = table.sort_by([("b", "ascending"), ("at_b", "ascending")])
-    # a match with no other near it cannot be part of a long passage
-    b, at = table.column("b").combine_chunks(), table.column("at_b").to_numpy()
-    close = pc.equal(b[1:], b[:-1]).to_numpy(zero_copy_only=False) & (np.diff(at) <= NEAR_WORDS) & (np.diff(at) > 0)
-    table = table.filter(pa.array(np.append(close, False) | np.append(False, close)))
-    table = table.sort_by([("a", "ascending"), ("b", "ascending")])
+    table = table.sort_by([("a", "ascending"), ("b", "ascending")]).combine_chunks()
     a, b = table.column("a").combine_chunks(), table.column("b").combine_chunks()
-    if not len(a):
-        return pa.table({"a": a, "b": b, "chains": pa.array([], pa.list_(pa.binary()))})
     new = pc.or_(pc.not_equal(a[1:], a[:-1]), pc.not_equal(b[1:], b[:-1]))
     cuts = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1).tolist(), len(a)]
-    x, y = table.column("at_a").to_numpy(), table.column("at_b").to_numpy()
-    chained = [[np.stack([x[i:j][chain], y[i:j][chain]]).astype(np.int32).tobytes() for chain in best_chains(x[i:j], y[i:j])]
-               for i, j in zip(cuts, cuts[1:])]
+    places, chained = table.column("places").to_pylist(), []
+    for i, j in zip(cuts, cuts[1:]):
+        x, y = _thinned(*np.frombuffer(b"".join(places[i:j]), np.int32).reshape(-1, 2).T)
+        chained.append([np.stack([x[chain], y[chain]]).astype(np.int32).tobytes() for chain in best_chains(x, y)])
     rows = pa.array(cuts[:-1], pa.int64())
     return pa.table({"a": a.take(rows), "b": b.take(rows), "chains": pa.array(chained, pa.list_(pa.binary()))})
 
@@ -224,17 +267,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
-    seeds = texts.mapInArrow(_seeds, f"seed long, id {kind}, at int")
-    shared = seeds.groupBy("seed").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("seed", "a")
-    found = seeds.join(shared, "seed").checkpoint()
-    origins = found.where("id = a").groupBy("seed").agg(F.min("at").alias("at_a"))
+    blocks = max(32, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * len(SEED_LENGTHS) // CHARS_PER_BLOCK)
     matches = (
-        found.where("id > a").join(origins, "seed")
-        .select("a", F.col("id").alias("b"), "at_a", F.col("at").alias("at_b"))
+        texts.mapInArrow(_runs(blocks), f"block int, length int, ids array<{kind}>, texts binary, steps binary, runs binary")
+        .groupBy("block", "length").applyInArrow(_matches, f"a {kind}, b {kind}, places binary").checkpoint()
     )
-    blocks = max(32, found.count() // MATCHES_PER_BLOCK)
+    groups = max(32, matches.count() // ROWS_PER_BLOCK)
     chains = (
-        matches.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks)))
+        matches.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(groups)))
         .groupBy("block").applyInArrow(_chains, f"a {kind}, b {kind}, chains array<binary>").checkpoint()
     )
     wanted = chains.select(F.explode(F.array("a", "b")).alias("id")).distinct()

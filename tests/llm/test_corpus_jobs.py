@@ -87,6 +87,19 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2].split() == rows[2][:25] + rows[2][85:] and left[1] == " ".join(rows[1]) and left[6] is None
 
 
+def test_passages_with_many_edits_are_found(spark):
+    # every ninth word differs, so equal runs have eight words
+    rows = {}
+    for i in range(20):
+        passage = words(62)
+        rows[i] = words(20) + passage + words(20)
+        rows[100 + i] = words(30) + [f"new{k}" if k % 9 == 8 else w for k, w in enumerate(passage)] + words(10)
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in rows.items()], "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    assert found.keys() == set(range(100, 120))
+    assert all(r.sources == [i - 100] and r.begin == 30 and r.end == 92 for i, r in found.items())
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert shingle_join.similar_documents(none).count() == passages.repeated_passages(none).count() == 0
