@@ -2,9 +2,12 @@
 
 A passage is found in three steps:
 
-1. Seeds.  Every run of eight words that two or more documents have is a seed.
-   Every occurrence is matched with the smallest document that has it, which
-   keeps the matches linear in the occurrences however common a passage is.
+1. Seeds.  Every run of eight or 16 words that two or more documents have is a
+   seed.  Every occurrence is matched with the smallest document that has it,
+   which keeps the matches linear in the occurrences however common a passage
+   is.  Runs of eight find edited passages.  In passages made of frequent lines
+   they lead to the earliest documents with those lines; runs of 16 lead to
+   documents with a stretch that counts, so every word of an exact copy is found.
 2. Chains.  Matches between two documents that keep their order are chained;
    gaps cost a tenth of a point per word.  A Fenwick tree over positions finds
    each match's best predecessor.
@@ -32,12 +35,12 @@ from .batches import join_narrow, small_batches
 from .words import SLICE_BYTES, text_slices, windows
 
 SEED_WORDS = 8
-SEED_LENGTHS = (SEED_WORDS,)
 GAP_COST = 0.1
 MISMATCH_COST = 4  # against 1 per equal word: four in five have to agree
 MAX_EXTENSION = 64
 JOIN_GAP = 6
 MIN_ALIGNED = 16
+SEED_LENGTHS = (SEED_WORDS, MIN_ALIGNED)
 CHARS_PER_BLOCK = 12_000_000
 ROWS_PER_BLOCK = 4_000
 

@@ -100,6 +100,20 @@ def test_passages_with_many_edits_are_found(spark):
     assert all(r.sources == [i - 100] and r.begin == 30 and r.end == 92 for i, r in found.items())
 
 
+def test_passages_of_frequent_lines_are_found(spark):
+    # earlier documents have every line and every seam between two lines, but never 16 words in a row
+    rows = {}
+    for i in range(10):
+        lines = [words(14) for _ in range(5)]
+        whole = sum(lines, [])
+        parts = [*lines, *[whole[k - 7 : k + 7] for k in range(14, 70, 14)]]
+        rows |= {100 * i + k: words(20) + part + words(20) for k, part in enumerate(parts)}
+        rows |= {100 * i + 50: words(20) + whole + words(20), 100 * i + 60: words(30) + whole + words(10)}
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in rows.items()], "doc_id long, text string")
+    found = {r.doc_id: (r.begin, r.end, r.sources) for r in passages.repeated_passages(docs).collect()}
+    assert found == {100 * i + 60: (30, 100, [100 * i + 50]) for i in range(10)}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert shingle_join.similar_documents(none).count() == passages.repeated_passages(none).count() == 0
