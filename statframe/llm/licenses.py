@@ -1,4 +1,7 @@
-"""License scan: lines and paragraphs compared with licence templates.
+"""License scan: passages of a text compared with licence templates.
+
+Lines, sentences and paragraphs are passages.  So are windows as long as a
+template, laid around its telling words, which find a notice among other words.
 
 A passage and a template are compared by the Dice coefficient of their sets of
 word pairs, after lower-casing and dropping punctuation.  A coefficient of t
@@ -91,14 +94,51 @@ def _telling_words(pairs: list[str], least: float) -> set[str]:
     return chosen
 
 
+def _windows(words: Column, known: list[tuple[list[str], list[str]]], least: float) -> Column:
+    """Word lists of template size that match their template; of overlapping ones the best.
+
+    ``known`` holds the words and word pairs of each template.
+    """
+    places: dict[str, list[Column]] = {}
+    for own, pairs in known:
+        for word in sorted(_telling_words(pairs, least)):
+            places.setdefault(word, []).append(F.struct(
+                F.lit(own.index(word)).alias("before"), F.lit(len(own)).alias("size"), F.array(*map(F.lit, pairs)).alias("pairs")))
+    anchors = F.create_map(*[c for word, found in places.items() for c in (F.lit(word), F.array(*found))])
+    telling = F.array(*map(F.lit, places))
+    at = F.array_compact(F.transform(words, lambda w, i: F.when(F.array_contains(telling, w), i)))
+    laid = F.flatten(F.transform(at, lambda i: F.transform(
+        F.element_at(anchors, F.get(words, i)), lambda a: F.struct(
+            F.greatest(i - a["before"], F.lit(0)).alias("begin"), a["pairs"].alias("pairs"),
+            F.slice(words, F.greatest(i - a["before"], F.lit(0)) + 1, a["size"]).alias("words")))))
+
+    def score(x: Column) -> Column:
+        own = _word_pairs(x["words"])
+        shared = F.size(F.array_intersect(own, x["pairs"]))
+        return F.struct((-2 * shared / (F.size(own) + F.size(x["pairs"]))).alias("below"), x["begin"].alias("begin"),
+                        (x["begin"] + F.size(x["words"])).alias("end"), x["words"].alias("words"))
+
+    hits = F.array_sort(F.filter(F.transform(F.filter(laid, lambda x: F.size(x["words"]) > 1), score), lambda h: h["below"] <= -least))
+    none = F.array().cast("array<struct<below:double,begin:int,end:int,words:array<string>>>")
+    best = F.aggregate(hits, none, lambda kept, h: F.when(
+        F.exists(kept, lambda k: (k["begin"] < h["end"]) & (h["begin"] < k["end"])), kept).otherwise(F.concat(kept, F.array(h))))
+    return F.transform(best, lambda h: h["words"])
+
+
+def _word_pairs(words: Column) -> Column:
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
+                                       lambda a, b: F.concat_ws(" ", a, b)))
+
+
 def license_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,
                      templates: Mapping[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """Lines and paragraphs whose wording matches a licence template.
+    """Passages whose wording matches a licence template.
 
     Returns, per matching passage: the id column, ``license``, ``score`` (the
     Dice coefficient, ``least`` or more) and ``passage`` (lower case, without
     punctuation).  Of several templates the most similar counts, then the first
     by name.  A passage that occurs several times in a document is listed once.
+    A line that matches as a whole may be listed beside the notice within it.
     Null, empty and one-word texts match nothing; rows with null or repeated ids
     are scanned like any other.
     """
@@ -111,15 +151,18 @@ def license_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     telling = F.array(*map(F.lit, sorted(set().union(*(_telling_words(pairs, least) for _, pairs in known)))))
     plain = F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
     paragraphs = F.transform(F.split("plain", r"\n ?\n"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
-    word_lists = F.transform(F.concat(F.split("plain", "\n"), paragraphs),
+    sentences = F.transform(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[.!?]\s+"),
+                            lambda p: F.regexp_replace(p, r"[^\p{L}\p{N}]+", " "))
+    word_lists = F.transform(F.concat(F.split("plain", "\n"), paragraphs, "sentences"),
                              lambda p: F.array_remove(F.split(F.trim(p), " ", most_words + 1), ""))
     candidates = (
-        docs.select(F.col(id_col).alias("id"), plain.alias("plain"))
-        .select("id", F.explode(F.array_distinct(F.filter(
-            word_lists, lambda w: F.size(w).between(low + 1, most_words) & F.arrays_overlap(w, telling)))).alias("words"))
-        .withColumn("pairs", F.array_distinct(F.zip_with(
-            F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
-            lambda a, b: F.concat_ws(" ", a, b))))
+        docs.select(F.col(id_col).alias("id"), plain.alias("plain"), sentences.alias("sentences"))
+        .withColumn("all", F.array_remove(F.split("plain", "[ \n]+"), ""))
+        .where(F.arrays_overlap("all", telling))
+        .select("id", F.explode(F.array_distinct(F.concat(F.filter(
+            word_lists, lambda w: F.size(w).between(low + 1, most_words) & F.arrays_overlap(w, telling)),
+            _windows(F.col("all"), [(_words(t), _pairs(t)) for texts in templates.values() for t in texts], least)))).alias("words"))
+        .withColumn("pairs", _word_pairs(F.col("words")))
     )
 
     def score(t: Column) -> Column:

@@ -134,6 +134,16 @@ def test_license_passages(spark):
     assert [(r.doc_id, r.license, r.score) for r in licenses.license_passages(docs).collect()] == [(1, "MIT", 1.0)]
 
 
+def test_license_notices_among_other_words(spark):
+    # made-up notices that share their line with other words
+    filler = " ".join(words(40))
+    rows = [(1, "Copyright 2020 Jane Doe. Licensed under the MIT License."),
+            (2, f"{filler} licensed under the MIT License {filler}"),
+            (3, f"{filler} This work is licensed under CC BY 4.0 {filler}\n{filler}")]
+    found = licenses.license_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.score) for r in found) == [(1, "MIT", 1.0), (2, "MIT", 1.0), (3, "CC-BY-4.0", 1.0)]
+
+
 def test_shards_are_balanced_and_keep_copies_together(docs, texts):
     rows = shards.shard_documents(docs, 3, metadata=("id", "a")).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
