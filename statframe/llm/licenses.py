@@ -66,8 +66,40 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "all-rights-reserved": ("All rights reserved.",),
 }
+for _name, _title, _version in (
+    ("GPL-2.0", "General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+):
+    TEMPLATES[_name] = (
+        f"This work is licensed under the GNU {_title} Public License, version {_version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_title}"
+        f" Public License as published by the Free Software Foundation, either version {_version} of the License, or"
+        " (at your option) any later version.",
+    )
+for _code, _title in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES.setdefault(f"CC-{_code}-{_version}", (
+            f"Licensed under CC {_code} {_version}.",
+            f"This work is licensed under a Creative Commons {_title} {_version} {_scope} License.",
+        ))
 
 
 def _words(text: str) -> list[str]:

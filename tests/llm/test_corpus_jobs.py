@@ -144,6 +144,13 @@ def test_license_notices_among_other_words(spark):
     assert sorted((r.doc_id, r.license, r.score) for r in found) == [(1, "MIT", 1.0), (2, "MIT", 1.0), (3, "CC-BY-4.0", 1.0)]
 
 
+def test_every_license_notice_names_its_license(spark):
+    notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "ISC", "CC-BY-ND-4.0"} <= licenses.TEMPLATES.keys()
+    found = licenses.license_passages(spark.createDataFrame(list(enumerate(t for _, t in notices)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found if r.score == 1.0} == {(i, name) for i, (name, _) in enumerate(notices)}
+
+
 def test_shards_are_balanced_and_keep_copies_together(docs, texts):
     rows = shards.shard_documents(docs, 3, metadata=("id", "a")).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
