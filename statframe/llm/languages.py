@@ -17,6 +17,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -29,16 +30,18 @@ from .unigram import SPACE, scored_pieces
 
 UNDETERMINED = "und"
 ROUNDS = 2
+TRAINING_DOCUMENTS = 50_000
 SMOOTHING = 0.1
 REMEMBERED_WORDS = 200_000
 SLICE_CHARS = 1 << 20
 
-_SEPARATORS = {code: " " for code in range(128) if not chr(code).isalpha()}
+_LENGTH_BITS = 10  # a piece's place in the vocabulary and its length share one number
+_ASCII_LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 def words_of(text: str) -> list[str]:
     """Lower-case words; ASCII characters other than letters separate them."""
-    return text.lower().translate(_SEPARATORS).split()
+    return text.lower().encode().translate(_ASCII_LETTERS).decode().split()
 
 
 def has_letters(text: str | None) -> bool:
@@ -88,7 +91,7 @@ class Vocabulary:
         pieces = [piece for piece in pieces if SPACE not in piece[1:]]
         self.automaton = ahocorasick.Automaton()
         for number, piece in enumerate(pieces):
-            self.automaton.add_word(piece, (len(piece), number))
+            self.automaton.add_word(piece, number << _LENGTH_BITS | len(piece))
         self.automaton.make_automaton()
         self.unknown = len(pieces)
         self.size = len(pieces) + 1
@@ -96,8 +99,8 @@ class Vocabulary:
     def splits(self, words: list[str]) -> Splits:
         marked = [SPACE + word for word in words]
         edges = np.concatenate([[0], np.cumsum([len(word) for word in marked])]).astype(np.int64)
-        found = [(last + 1, *piece) for last, piece in self.automaton.iter("".join(marked))]
-        end, length, piece = np.array(found, np.int64).reshape(-1, 3).T
+        found = np.fromiter(chain.from_iterable(self.automaton.iter("".join(marked))), np.int64).reshape(-1, 2)
+        end, piece, length = found[:, 0] + 1, found[:, 1] >> _LENGTH_BITS, found[:, 1] & (1 << _LENGTH_BITS) - 1
         single = np.zeros(edges[-1] + 1, bool)
         single[end[length == 1]] = True
         bare = np.flatnonzero(~single[1:]) + 1
@@ -178,14 +181,20 @@ def _expect(pieces: list[str], model: LanguageModel | None):
 
 
 def fit_languages(docs: DataFrame, pieces: list[str], text_col: str = "text", lang_col: str = "lang",
-                  rounds: int = ROUNDS) -> LanguageModel:
-    """Learn each language's piece probabilities from all labelled documents.
+                  rounds: int = ROUNDS, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
+    """Learn each language's piece probabilities from labelled documents.
 
-    Rows with a null text or language are left out.  The model holds one number
-    per language and piece.  The first round starts from equal probabilities.
+    About ``documents`` of them are enough for the size of a vocabulary; a hash
+    of the text picks them if there are more.  Rows with a null text or language
+    are left out.  The model holds one number per language and piece.  The
+    first round starts from equal probabilities.
     """
     pieces = [piece for piece in pieces if SPACE not in piece[1:]]
-    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+    share = documents / max(labelled.select("lang").count(), 1)
+    rows = labelled.where(F.col("text").isNotNull())
+    if share < 1:
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < int(share * 1_000_000_000))
     model = None
     for _ in range(rounds):
         partial = rows.mapInArrow(_expect(pieces, model), "lang string, piece long, n double")
@@ -221,7 +230,7 @@ def _predict(model: LanguageModel):
                 if len(places) > REMEMBERED_WORDS:
                     places, scores = {}, scores[:0]
                 found = [words_of(text) if model.languages and has_letters(text) else [] for text in texts]
-                new = list({word for words in found for word in words if word not in places})
+                new = list(set().union(*found).difference(places))
                 if new:
                     places.update(zip(new, range(len(places), len(places) + len(new))))
                     scores = np.concatenate([scores, word_scores(vocabulary, model.log_probability, new)])
@@ -230,7 +239,8 @@ def _predict(model: LanguageModel):
                         predicted.append(UNDETERMINED)
                         certainty.append(0.0)
                         continue
-                    total = model.prior + scores[[places[word] for word in words]].sum(axis=0)
+                    at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+                    total = model.prior + scores[at].sum(axis=0)
                     best = int(total.argmax())
                     predicted.append(model.languages[best])
                     certainty.append(1.0 / float(np.exp(total - total[best]).sum()))

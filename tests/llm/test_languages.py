@@ -73,6 +73,8 @@ def test_odd_rows_and_empty_tables(spark):
     got = L.predict_languages(docs.withColumn("score", docs["lang"]), model).collect()
     assert [(r["doc_id"], r["lang_pred"]) for r in got] == [
         (1, "x"), (2, "y"), (3, "und"), (4, "und"), (5, "x"), (None, "y"), (5, "x")]
+    some = L.fit_languages(docs.union(docs).union(docs), PIECES, documents=6)
+    assert set(some.languages) <= {"x", "y"}
     nothing = L.fit_languages(docs.where("false"), PIECES)
     assert {r["lang_pred"] for r in L.predict_languages(docs, nothing).collect()} == {"und"}
     assert L.predict_languages(docs.where("false"), model).count() == 0
