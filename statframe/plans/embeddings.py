@@ -5,11 +5,9 @@ none null or NaN, read as doubles; *embedding rows* are vector rows with a
 label.
 
 Neighbour searches run as blocked tiles (:mod:`..operators.neighbors`), so
-no pair table is materialised.  K-means keeps its centres on the Spark
-driver (k x 64 numbers) and does one aggregate per round: every row is
-assigned to its nearest centre by an array expression and the new centres
-are grouped means.  Several k-means runs (the elbow curve) advance in
-lockstep, sharing each round's pass.
+no pair table is materialised.  K-means (:mod:`..operators.kmeans`) keeps its
+centres on the Spark driver and makes one pass over the rows per round, which
+all runs of the elbow curve share.
 """
 
 from __future__ import annotations
@@ -24,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.kmeans import assigned, lloyd_runs
 from ..operators.moments import array_moments, solve_min_norm
-from ..operators.neighbors import knn_join, nearest_centre, sq_distance
+from ..operators.neighbors import knn_join, sq_distance
 from ..operators.neighbors import radius_pairs as radius_join
 from ..sources.tables import load
 
@@ -72,76 +71,18 @@ def knn_label_vote(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     )
 
 
-def _first_rows(rows: DataFrame, k: int) -> list[list[float]]:
-    return [list(r["v"]) for r in rows.orderBy("vec_id").limit(k).select("v").collect()]
-
-
-def lloyd_runs(rows: DataFrame, starts: dict[int, list[list[float]]], max_rounds: int = 100):
-    """Run independent Lloyd k-means from each start in ``starts`` (keyed
-    by run) in lockstep, one aggregate per round for all active runs.
-
-    A round assigns every row to its nearest centre (ties: lower index) and
-    moves each centre to the mean of its rows (an empty cluster keeps its
-    centre).  A run stops when no assignment changes or after
-    ``max_rounds`` rounds.  Returns ``{run: (centres, rounds)}`` with the
-    centres after the last round."""
-    state = {r: {"c": [list(map(float, c)) for c in cs], "prev": None, "rounds": 0, "done": False}
-             for r, cs in starts.items()}
-    vec = F.col("v")
-    for _ in range(max_rounds):
-        active = [r for r, s in state.items() if not s["done"]]
-        if not active:
-            break
-        picks = []
-        for r in active:
-            s = state[r]
-            a = nearest_centre(vec, s["c"])["i"]
-            pa = nearest_centre(vec, s["prev"])["i"] if s["prev"] is not None else F.lit(-1)
-            picks.append(F.struct(F.lit(r).alias("run"), a.alias("a"), pa.alias("pa")))
-        stats = (
-            rows.select(array_to_vector(vec).alias("x"), F.inline(F.array(*picks)))
-            .groupBy("run", "a")
-            .agg(Summarizer.mean(F.col("x")).alias("m"), F.sum((F.col("a") != F.col("pa")).cast("long")).alias("moved"))
-            .select("run", "a", vector_to_array("m").alias("m"), "moved")
-            .collect()
-        )
-        by_run: dict[int, list] = {r: [] for r in active}
-        for row in stats:
-            by_run[row["run"]].append(row)
-        for r in active:
-            s = state[r]
-            s["rounds"] += 1
-            moved = sum(row["moved"] for row in by_run[r])
-            if s["prev"] is not None and moved == 0:
-                s["done"] = True
-                continue
-            new = [list(c) for c in s["c"]]
-            for row in by_run[r]:
-                new[row["a"]] = list(row["m"])
-            s["prev"], s["c"] = s["c"], new
-            if s["rounds"] >= max_rounds:
-                s["done"] = True
-    return {r: (s["c"], s["rounds"]) for r, s in state.items()}
-
-
-def _assigned(rows: DataFrame, centres: list[list[float]]) -> DataFrame:
-    near = nearest_centre(F.col("v"), centres)
-    return rows.select("vec_id", "v", near["i"].alias("a"))
+def _first_rows(rows: DataFrame, k: int) -> np.ndarray:
+    return np.array([r["v"] for r in rows.orderBy("vec_id").limit(k).select("v").collect()]).reshape(-1, DIM)
 
 
 def lloyd_kmeans(spark: SparkSession, base_dir: str, k: int = 10, max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means from the k rows with the smallest vec_id; clusters
     are numbered 1..k by their smallest member vec_id."""
     rows = vector_rows(spark, base_dir).select("vec_id", "v").cache()
-    start = _first_rows(rows, k)
-    centres, _ = lloyd_runs(rows, {0: start}, max_rounds)[0]
-    out = _assigned(rows, centres)
+    out = assigned(rows, lloyd_runs(rows, {0: _first_rows(rows, k)}, max_rounds)[0], "vec_id")
     order = out.groupBy("a").agg(F.min("vec_id").alias("first"))
     numbered = order.select("a", F.row_number().over(_by_first()).cast("int").alias("cluster"))
-    cen = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    return out.join(F.broadcast(numbered), "a").select(
-        "vec_id", "cluster", sq_distance(F.col("v"), F.element_at(cen, F.col("a") + 1)).alias("sq_distance")
-    )
+    return out.join(F.broadcast(numbered), "a").select("vec_id", "cluster", "sq_distance")
 
 
 def _by_first():
@@ -155,10 +96,8 @@ def elbow_curve(spark: SparkSession, base_dir: str, ks=tuple(range(2, 13)), max_
     rows = vector_rows(spark, base_dir).select("vec_id", "v").cache()
     first = _first_rows(rows, max(ks))
     runs = lloyd_runs(rows, {k: first[:k] for k in ks}, max_rounds)
-    wss = rows.agg(*[
-        F.sum(nearest_centre(F.col("v"), runs[k][0])["d"]).alias(f"w{k}") for k in ks
-    ]).first()
-    out = [(int(k), float(wss[f"w{k}"]), int(runs[k][1])) for k in ks]
+    out = [(k, assigned(rows, run, "vec_id").agg(F.sum("sq_distance")).first()[0], run.rounds)
+           for k, run in runs.items()]
     return spark.createDataFrame(out, "k int, wss double, rounds int")
 
 
