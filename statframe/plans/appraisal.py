@@ -644,3 +644,23 @@ def csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None
     cols = [f.name for f in SCHEMAS["building_records"].fields]
     return read_year_folders(spark, target, SCHEMAS["building_records"]).select(*cols)
 
+
+def zip_extract_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the account extract as one ZIP archive per tax year and scan all
+    archives back, one task each, with the declared schema.
+
+    Empty strings come back as null; everything else is equal, repeated rows
+    included.  Without ``out_dir`` the archives go to a fresh folder under the
+    session's checkpoint folder, which a cluster shares."""
+    import uuid
+
+    from ..session import checkpoint_dir
+    from ..sources.tables import SCHEMAS
+    from ..sources.zip_tables import ZipTables, write_archives
+
+    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/zip-extracts-{uuid.uuid4().hex}"
+    accounts = load(spark, base_dir, "appraisal_accounts")
+    write_archives(accounts, target, "yr", "real_acct.txt").collect()  # one row per year
+    spark.dataSource.register(ZipTables)
+    return (spark.read.format("zip_tables").schema(SCHEMAS["appraisal_accounts"])
+            .option("member", "real_acct.txt").load(target))
