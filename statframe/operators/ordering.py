@@ -141,7 +141,7 @@ def prefix_sums(df: DataFrame, order: list[Column | str], sums: list[str], suffi
     totals = sorted(
         ranged.groupBy("_pid").agg(*[F.sum(s).alias(s) for s in sums]).collect(), key=lambda r: r["_pid"]
     )
-    run = {s: 0 for s in sums}
+    run = {s: 0.0 if df.schema[s].dataType.simpleString() in ("float", "double") else 0 for s in sums}
     offsets = []
     for r in totals:
         offsets.append((r["_pid"], *[run[s] for s in sums]))

@@ -28,7 +28,7 @@ def total_distances(members: DataFrame) -> DataFrame:
     Along one coordinate, a value's distance to all others follows from its
     rank and the running sum of the sorted values, so no pairs are formed.
     """
-    cells = members.select("id", "a", F.posexplode("v").alias("dim", "x")).withColumn("one", F.lit(1))
+    cells = members.select("id", "a", F.posexplode("v").alias("dim", "x")).withColumn("one", F.lit(1).cast("long"))
     running = prefix_sums(cells, ["a", "dim", "x", "id"], ["one", "x"])
     # one row per cluster and coordinate
     groups = running.groupBy("a", "dim").agg(

@@ -137,7 +137,7 @@ def test_mixture_matches_numpy(spark):
     x = np.concatenate([rng.normal(0, [1, 3], (200, 2)), rng.normal([6, 1], [2, 0.5], (100, 2))])
     start = np.array([[1.0, 1.0], [4.0, 0.0]])
     rows = spark.createDataFrame([(row,) for row in x.tolist()], "v array<double>")
-    got = C.fit_mixture(rows, start, np.ones((2, 2)), rounds=25, tolerance=0)
+    got = C.fit_mixture(rows, start, np.ones((2, 2)), rounds=25, tolerance=-1)  # never ends early
     share, mean, variance, fits = np.full(2, 0.5), start, np.ones((2, 2)), []
     for _ in range(25):
         density = share * np.exp(-((x[:, None] - mean) ** 2 / variance).sum(-1) / 2) / (2 * np.pi * np.sqrt(variance.prod(1)))
