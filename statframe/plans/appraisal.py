@@ -62,8 +62,12 @@ def _version(fields: list[str] = CURRENT_FIELDS) -> Column:
 
 def current_rows(spark: SparkSession, base_dir: str, years: list[int]) -> DataFrame:
     """Current A1 row per (acct, yr) for the given years."""
-    a = single_family(spark, base_dir).where(F.col("yr").isin(years))
-    agg = a.groupBy("acct", "yr").agg(F.max(_version()).alias("_m"))
+    return latest_versions(single_family(spark, base_dir).where(F.col("yr").isin(years)))
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The current one of each account and tax year's ``rows``."""
+    agg = rows.groupBy("acct", "yr").agg(F.max(_version()).alias("_m"))
     return agg.select("acct", "yr", *[F.col(f"_m.{f}").alias(f) for f in CURRENT_FIELDS])
 
 

@@ -569,12 +569,12 @@ LEFT JOIN tec ON tec.school = s.school AND tec.subgroup_name = g.subgroup_name A
 
 
 # ---------------------------------------------------------------- validation
-def submission_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every upload line against the test set; count problems per
-    upload and (with ``out_dir``) write the quarantined lines with reasons."""
-    subs = load(spark, base_dir, "submissions")
-    test_ids = load(spark, base_dir, "proficiency_test").select("assessment_id").withColumn("_known", F.lit(True))
-    n_test = test_ids.count()
+LINE_PROBLEMS = ["unknown_id", "repeated_id", "missing_value", "out_of_range"]
+
+
+def checked_lines(subs: DataFrame, test: DataFrame) -> DataFrame:
+    """Every upload line with a flag for each of :data:`LINE_PROBLEMS`, and whether its id is ``known``."""
+    test_ids = test.select("assessment_id").withColumn("_known", F.lit(True))
     p = F.col("percent_proficient")
     lines = (
         subs.join(test_ids, "assessment_id", "left")
@@ -591,7 +591,16 @@ def submission_validation(spark: SparkSession, base_dir: str, out_dir: str | Non
             F.coalesce(F.col("_known"), F.lit(False)).alias("known"),
         )
     )
-    lines = lines.withColumn("out_of_range", F.coalesce("out_of_range", F.lit(False)))
+    return lines.withColumn("out_of_range", F.coalesce("out_of_range", F.lit(False)))
+
+
+def submission_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every upload line against the test set; count problems per
+    upload and (with ``out_dir``) write the quarantined lines with reasons."""
+    subs = load(spark, base_dir, "submissions")
+    test = load(spark, base_dir, "proficiency_test")
+    n_test = test.count()
+    lines = checked_lines(subs, test)
     per = lines.groupBy("team", "entry").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("unknown_id").cast("long")).alias("unknown_id"),
@@ -622,7 +631,7 @@ def submission_validation(spark: SparkSession, base_dir: str, out_dir: str | Non
     if out_dir:
         reasons = F.filter(
             F.array(
-                *[F.when(F.col(c), F.lit(c)) for c in ["unknown_id", "repeated_id", "missing_value", "out_of_range"]]
+                *[F.when(F.col(c), F.lit(c)) for c in LINE_PROBLEMS]
             ),
             lambda x: x.isNotNull(),
         )

@@ -93,6 +93,18 @@ def parse_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return locations, quarantine
 
 
+def payload_problems(payloads: DataFrame) -> DataFrame:
+    """Every payload's id with its first ``problem``, or null: ``invalid_json``, ``wrong_shape`` or ``bad_time``."""
+    locations = F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    bad_time = F.exists("locs", lambda e: F.exists(e["hourly"]["time"], lambda t: F.coalesce(
+        ~t.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d$") | t.try_cast("timestamp_ntz").isNull(), F.lit(True))))
+    return payloads.select("payload_id", "body", locations.alias("locs")).select(
+        "payload_id",
+        F.when(F.try_parse_json("body").isNull(), "invalid_json")
+        .when(_problem(F.col("locs"), F.col("body")).isNotNull(), "wrong_shape")
+        .when(bad_time, "bad_time").alias("problem"))
+
+
 def _cell(v: Column) -> Column:
     return F.floor(v / F.lit(MATCH_DEGREES)).cast("long")
 
