@@ -396,7 +396,17 @@ def building_details(spark: SparkSession, base_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.join(p, keys, "full")
-    return out.withColumnRenamed("yr", "year")
+    # two of the roll-ups also keep accounts whose 2019 value was withdrawn later
+    return out.join(history_accounts(spark, base_dir), "acct", "left_semi").withColumnRenamed("yr", "year")
+
+
+BUILDING_DETAILS_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT * RENAME (yr AS year)
+FROM ({EXTERIOR_AREA_ROLLUP_SQL}) FULL JOIN ({FIXTURE_ROLLUP_SQL}) USING (acct, yr)
+FULL JOIN ({QUALITY_HISTORY_SQL}) USING (acct, yr) FULL JOIN ({STRUCTURE_LABELS_SQL}) USING (acct, yr)
+WHERE acct IN (SELECT acct_t FROM hist)
+"""
 
 
 # ------------------------------------------------------------------- holdout

@@ -894,13 +894,16 @@ def project_simplex(v: np.ndarray) -> np.ndarray:
 
 def submission_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     """Convex blend weights of the final uploads fitted on the public board;
-    the blend's private-board MSE is reported on the '_blend' row.
+    the blend's private-board MSE is reported on the '_blend' row.  Without a
+    valid upload that row is the only one, and its error is null.
 
     The only data reaching the Spark driver is the (teams + 1)^2 Gram matrix.
     """
     from ..operators.moments import gram
 
     mat, teams = _final_matrix(spark, base_dir, ["public", "private"])
+    if not teams:
+        return spark.createDataFrame([("_blend", None, None)], "team string, weight double, private_mse double")
     terms = {t: F.col(f"`{t}`") for t in teams}
     terms["y"] = F.col("percent_proficient")
     pub = gram(mat.where(F.col("board") == "public"), terms)[()]

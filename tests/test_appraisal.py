@@ -19,6 +19,7 @@ CASES = [
     (A.fixture_rollup, A.FIXTURE_ROLLUP_SQL, ["acct", "yr"]),
     (A.quality_history, A.QUALITY_HISTORY_SQL, ["acct", "yr"]),
     (A.structure_labels, A.STRUCTURE_LABELS_SQL, ["acct", "yr"]),
+    (A.building_details, A.BUILDING_DETAILS_SQL, ["acct", "year"]),
     (A.relative_neighborhood_value, A.RELATIVE_NEIGHBORHOOD_VALUE_SQL, ["acct"]),
     (A.top_values_per_neighborhood, A.TOP_VALUES_PER_NEIGHBORHOOD_SQL, ["acct"]),
     (A.largest_value_jumps, A.LARGEST_VALUE_JUMPS_SQL, ["acct"]),

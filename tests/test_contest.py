@@ -4,6 +4,7 @@ and the odd tables (nulls, repeated rows, repeated keys)."""
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,14 @@ def test_submission_vote_and_stack(spark):
     w = st.loc[st["team"] != "_blend", "weight"]
     assert (w >= -1e-12).all() and abs(w.sum() - 1) < 1e-9
     assert st.loc[st["team"] == "_blend", "private_mse"].notna().all()
+
+
+def test_stack_without_valid_upload(spark, scratch_dir):
+    # made-up upload that misses one of two ids
+    spark.createDataFrame([("t", 1, datetime(2025, 5, 1), True, "1", 60.0)],
+                          "team string, entry int, submitted_at timestamp_ntz, selected boolean, assessment_id string,"
+                          "percent_proficient double").write.parquet(f"{scratch_dir}/submissions.parquet")
+    spark.createDataFrame([("1", 70.0, "public"), ("2", 70.0, "private")],
+                          "assessment_id string, percent_proficient double, board string").write.parquet(
+        f"{scratch_dir}/proficiency_key.parquet")
+    assert [tuple(r) for r in C.submission_stack(spark, scratch_dir).collect()] == [("_blend", None, None)]

@@ -103,6 +103,19 @@ def test_graph_clusters_part_rings(spark):
     assert len(found) == 300 and len(set(found[:150])) == len(set(found[150:])) == 1 and found[0] != found[-1]
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_power_pca(spark, scale):
+    _, x, _ = _rows(data_dir(scale))
+    x = x - x.mean(axis=0)
+    values, vectors = np.linalg.eigh(x.T @ x)
+    got = X.power_pca(spark, data_dir(scale)).toPandas()
+    for component in (1, 2):
+        rows = got[got["component"] == component]
+        v = vectors[:, -component] * np.sign(vectors[0, -component])
+        assert rows.loc[rows["kind"] == "eigenvalue", "value"].item() == pytest.approx(values[-component], rel=1e-6)
+        assert np.allclose(rows[rows["kind"] == "loading"].sort_values("dim")["value"], v, atol=1e-5)
+
+
 def _medoids(ids, x, k, rounds=50):
     d = np.abs(x[:, None] - x[None]).sum(axis=-1)
     medoids = sorted(np.argsort(ids)[:k], key=lambda m: ids[m])
