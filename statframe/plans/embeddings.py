@@ -13,16 +13,19 @@ all runs of the elbow curve share.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.kmeans import assigned, lloyd_runs
+from ..operators.kmeans import assigned, lloyd_runs, matrix
 from ..operators.moments import array_moments, solve_min_norm
 from ..operators.neighbors import knn_join, sq_distance
 from ..operators.neighbors import radius_pairs as radius_join
@@ -243,6 +246,42 @@ def one_vs_rest_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("vec_id", "label", best["label"].cast("int").alias("predicted"), best["s"].alias("score"))
 
 
+def one_vs_one_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Majority vote of one least-squares scorer per pair of classes.
+
+    Each scorer is fitted to the rows of its two classes (+1 for the smaller
+    label, -1 for the other, with an intercept, minimum norm when singular)
+    and votes on every row.  All of them come from the same per-class moments.
+    Ties go to the smallest label; with a single class, every row has it with 0 votes.
+    """
+    rows = labelled_rows(spark, base_dir).select("vec_id", "label", "v").cache()
+    mom = _class_moments(rows)
+    classes = list(mom)
+    pairs = list(combinations(range(len(classes)), 2))
+    fits = []
+    for a, b in pairs:
+        (na, sa, ga), (nb, sb, gb) = mom[classes[a]], mom[classes[b]]
+        xtx = np.block([[np.array([[na + nb]]), (sa + sb)[None]], [(sa + sb)[:, None], ga + gb]])
+        fits.append(solve_min_norm(xtx, np.concatenate([[na - nb], sa - sb])))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = matrix(batch.column("v"))
+            votes = np.zeros((len(x), len(classes)), np.int32)
+            for (a, b), fit in zip(pairs, fits):
+                first = x @ fit[1:] + fit[0] >= 0
+                votes[:, a] += first
+                votes[:, b] += ~first
+            best = votes.argmax(axis=1)
+            yield pa.record_batch({
+                "vec_id": batch.column("vec_id"), "label": batch.column("label"),
+                "predicted": pa.array(np.array(classes, np.int32)[best]), "votes": pa.array(votes.max(axis=1))})
+
+    return rows.mapInArrow(vote, f"vec_id long, label {rows.schema['label'].dataType.simpleString()}, predicted int, votes int")
+
+
 def qda_labels(spark: SparkSession, base_dir: str, ridge: float = 0.001) -> DataFrame:
     """Quadratic discriminant analysis: each class (with at least two rows)
     has its own covariance plus ``ridge`` on the diagonal; priors are class

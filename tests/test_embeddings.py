@@ -177,6 +177,23 @@ def test_lda_and_one_vs_rest(spark, scale):
     assert np.allclose(got.score, scores[np.arange(n), best], rtol=1e-6, atol=1e-9)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_one_vs_one(spark, scale):
+    ids, x, labels = _rows(data_dir(scale), labelled=True)
+    labels = labels.astype(int)
+    classes = np.unique(labels)
+    xt = np.c_[np.ones(len(x)), x]
+    votes = np.zeros((len(x), len(classes)), int)
+    for b in range(len(classes)):
+        for a in range(b):
+            pair = np.isin(labels, classes[[a, b]])
+            fit = np.linalg.pinv(xt[pair]) @ np.where(labels[pair] == classes[a], 1.0, -1.0)
+            votes[np.arange(len(x)), np.where(xt @ fit >= 0, a, b)] += 1
+    got = E.one_vs_one_labels(spark, data_dir(scale)).toPandas().set_index("vec_id").loc[ids]
+    assert list(got.predicted) == list(classes[votes.argmax(1)])
+    assert list(got.votes) == list(votes.max(1)) and list(got.label) == list(labels)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_qda(spark, scale):
     ids, x, labels = _rows(data_dir(scale), labelled=True)
