@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import load
 from .appraisal import CURRENT_SQL, latest_versions, single_family
 from .contest import DEADLINE, LINE_PROBLEMS, checked_lines, scored_uploads
-from .weather import payload_problems, readings
+from .weather import payload_problems, raw_readings, readings
 
 
 # ------------------------------------------------------------------- weather
@@ -41,6 +41,28 @@ def weather_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return coverage(readings(spark, base_dir))
 
 
+def reading_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much temperatures still change after a response, by their age in whole days when requested.
+
+    The last response with a temperature is final, and each earlier one is
+    compared with it.  Payloads with equal bodies count once, as the earliest,
+    so sending one again changes nothing.  Hours still ahead have negative ages.
+    """
+    payloads = load(spark, base_dir, "weather_payloads").groupBy("body").agg(
+        F.min(F.struct("requested_at", "payload_id")).alias("first")).select("body", "first.*")
+    known = raw_readings(payloads, load(spark, base_dir, "weather_sites")).where("ts is not null and temperature is not null")
+    once = known.groupBy("site_id", "ts", "requested_at", "payload_id").agg(F.max("temperature").alias("temperature"))
+    latest_first = Window.partitionBy("site_id", "ts").orderBy(F.desc("requested_at"), F.desc("payload_id"))
+    earlier = once.withColumn("final", F.first("temperature").over(latest_first)).withColumn(
+        "place", F.row_number().over(latest_first)).where("place > 1")
+    age = F.col("requested_at") - F.col("ts")
+    days = F.extract(F.lit("DAY"), age).cast("int")  # cut towards 0
+    change = F.abs(F.col("final") - F.col("temperature"))
+    return earlier.groupBy((days - (age < F.make_dt_interval(days)).cast("int")).alias("age_days")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(change > 0).alias("revised"),
+        F.avg(change).alias("mean_change"), F.max(change).alias("max_change"))
+
+
 # ----------------------------------------------------------------- appraisal
 def protest_rate_by_neighborhood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of protested assessments and mean growth of market value per neighbourhood and tax year.

@@ -119,3 +119,22 @@ def test_quarantine_summary(spark, scale):
         total = len(payloads) if row.feed == "payload" else len(lines)
         assert (row.quarantined, row.total) == (want[row.feed, row.reason], total)
         assert row.share == pytest.approx(row.quarantined / total)
+
+
+def test_reading_revisions(spark, scratch_dir):
+    # made-up responses for one site: a revised hour, an unchanged one, a forecast and a body sent twice
+    def body(values):
+        hourly = {"time": list(values), "temperature_2m": list(values.values())}
+        return json.dumps([{"latitude": 1.0, "longitude": 2.0, "hourly": hourly}])
+
+    first = body({"2024-01-01T00:00": 1.0, "2024-01-01T01:00": 5.0, "2024-01-03T00:00": 2.0})
+    last = body({"2024-01-01T00:00": 4.0, "2024-01-01T01:00": 5.0, "2024-01-03T00:00": 2.5})
+    at = dt.datetime
+    rows = [(1, at(2024, 1, 2, 0, 30), first), (2, at(2024, 1, 5), last), (3, at(2024, 1, 6), first), (4, at(2024, 1, 7), "[")]
+    spark.createDataFrame(rows, "payload_id long, requested_at timestamp_ntz, body string").write.parquet(
+        f"{scratch_dir}/weather_payloads.parquet")
+    spark.createDataFrame([(7, "s", 1.0, 2.0, None)], "site_id long, site_name string, lat double, lon double,"
+                          "elevation_m double").write.parquet(f"{scratch_dir}/weather_sites.parquet")
+    got = {r[0]: tuple(r[1:]) for r in R.reading_revisions(spark, scratch_dir).collect()}
+    assert got == {1: (1, 1, 3.0, 3.0), 0: (1, 0, 0.0, 0.0), -1: (1, 1, 0.5, 0.5)}
+    assert R.reading_revisions(spark, data_dir("odd")).count() > 0
