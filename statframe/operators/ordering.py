@@ -154,3 +154,16 @@ def prefix_sums(df: DataFrame, order: list[Column | str], sums: list[str], suffi
     for s in sums:
         out = out.withColumn(s + suffix, F.col(f"_off_{s}") + F.sum(s).over(w))
     return out.drop("_pid", *[f"_off_{s}" for s in sums])
+
+
+def group_medians(df: DataFrame, by: list[str], value: str, key: str, *measures: Column) -> DataFrame:
+    """Exact ``median`` of ``value`` per group, with further aggregate ``measures``.
+
+    ``by`` and ``value`` hold no nulls and ``key`` is unique in a group.  Groups
+    are ranges of the global order, so even one that holds most rows is spread
+    over many tasks and no task keeps its values.
+    """
+    placed = with_positions(df.select(*by, value, key), [*by, value, key], "_at")
+    groups = placed.groupBy(*by).agg(((F.min("_at") + F.max("_at")) / 2).alias("_middle"), *measures)
+    middle = placed.join(groups, by).where(F.abs(F.col("_at") - F.col("_middle")) < 1)
+    return groups.drop("_middle").join(middle.groupBy(*by).agg(F.avg(value).alias("median")), by)

@@ -7,27 +7,33 @@ partial one.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return os.path.exists(os.path.join(parsed.path if parsed.scheme else path, "_SUCCESS"))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    files, marker = _located(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return files.exists(marker)
+
+
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none if there is no such folder."""
+    files, folder = _located(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                 partition_by: list[str] | None = None) -> DataFrame:
     """Read the finished stage at ``path``, or build it, save it and read it."""
-    if not _exists(spark, path):
+    if not finished(spark, path):
         writer = build().write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
