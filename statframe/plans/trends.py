@@ -11,7 +11,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ordering import with_positions
@@ -202,3 +202,34 @@ def temperature_trend_filter(spark: SparkSession, base_dir: str, penalty: float
 def smooth_ridge_trend(spark: SparkSession, base_dir: str, penalty: float = 100.0) -> DataFrame:
     """Smooth course of each site's temperature."""
     return smooth_trends(numbered(readings(spark, base_dir)), penalty)
+
+
+# ---------------------------------------------------------------- whole hours
+def hourly_grid(rows: DataFrame, max_gap: int = 6) -> DataFrame:
+    """Every clock hour of each site between its first and last measured one, with short gaps filled.
+
+    Temperatures of one hour are averaged.  Gaps of up to ``max_gap`` hours are
+    filled on a straight line over time; in longer ones ``temperature`` is null
+    and ``source`` is ``missing``.  A site has one row per hour before its hours
+    are put in order, however often it was measured.
+    """
+    into_hour = F.make_dt_interval(mins=F.minute("ts"), secs=F.extract(F.lit("SECOND"), "ts"))
+    measured = rows.where("temperature is not null").groupBy("site_id", (F.col("ts") - into_hour).alias("ts")).agg(
+        F.avg("temperature").alias("temperature"))
+    following = F.lead(F.struct("ts", "temperature")).over(Window.partitionBy("site_id").orderBy("ts"))
+    wait = F.col("next.ts") - F.col("ts")
+    hours = (F.extract(F.lit("DAY"), wait) * 24 + F.extract(F.lit("HOUR"), wait)).cast("int")
+    spans = measured.withColumn("next", following).withColumn("hours", F.coalesce(hours, F.lit(1)))
+    steps = spans.select("*", F.explode(F.sequence(F.lit(0), F.col("hours") - 1)).alias("step"))
+    gap, step = F.col("hours") - 1, F.col("step")
+    line = F.col("temperature") + (F.col("next.temperature") - F.col("temperature")) * step / F.col("hours")
+    return steps.select(
+        "site_id", (F.col("ts") + F.make_dt_interval(hours=step)).alias("ts"),
+        F.when(step == 0, F.col("temperature")).when(gap <= max_gap, line).alias("temperature"),
+        F.when(step == 0, "measured").when(gap <= max_gap, "filled").otherwise("missing").alias("source"),
+        F.when(step == 0, 0).otherwise(gap).alias("gap_hours"))
+
+
+def gap_filled_readings(spark: SparkSession, base_dir: str, max_gap: int = 6) -> DataFrame:
+    """Each site's temperatures on a complete hourly grid, as lags, smoothing and component analysis need them."""
+    return hourly_grid(readings(spark, base_dir), max_gap)

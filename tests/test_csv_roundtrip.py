@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from statframe.plans import appraisal as A
+from statframe.sources.csv_folders import read_year_folders, write_year_folders
 
 from .conftest import data_dir
 
@@ -43,3 +44,12 @@ def test_awkward_strings_survive(spark, scratch_dir):
     got = A.csv_roundtrip(spark, scratch_dir, out_dir=os.path.join(scratch_dir, "csv")).toPandas()
     accts = sorted((a is None, a) for a in got["acct"])
     assert accts == sorted((a is None, a) for a in ["a,1", ' "q" ', "  lead", "trail  ", None, None, ""])
+
+
+def test_line_breaks_and_backslashes_survive(spark, scratch_dir):
+    # made-up values: line breaks, and backslashes that look like their codes
+    texts = ["a\nb", "\r\n", "a\\nb", "\\", "\\b\\\\r\n", 'x"\n"y', "\\bn"]
+    table = spark.createDataFrame([(t, 2015 + i % 2) for i, t in enumerate(texts)], "text string, yr int")
+    write_year_folders(table, os.path.join(scratch_dir, "csv"))
+    got = read_year_folders(spark, os.path.join(scratch_dir, "csv"), table.schema).collect()
+    assert Counter(tuple(r) for r in got) == Counter(tuple(r) for r in table.collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -77,3 +79,43 @@ def test_smooth_trends_do_not_depend_on_segments(series, segment, penalty):
 def test_no_readings(series):
     none = T.numbered(series[0].where("false"))
     assert T.step_trends(none, 1.0).count() == T.smooth_trends(none, 1.0).count() == 0
+
+
+def _grid(rows, max_gap):
+    hours = {}
+    for site, ts, t in rows:
+        if t is not None and t == t:
+            hours.setdefault(site, {}).setdefault(ts.replace(minute=0), []).append(t)
+    want = {}
+    for site, found in hours.items():
+        known = sorted((h, sum(v) / len(v)) for h, v in found.items())
+        for (h, t), (h2, t2) in zip(known, known[1:] + [(None, None)]):
+            want[site, h] = (t, "measured", 0)
+            n = int((h2 - h).total_seconds() // 3600) if h2 else 1
+            for k in range(1, n):
+                filled = n - 1 <= max_gap
+                want[site, h + dt.timedelta(hours=k)] = (t + (t2 - t) * k / n if filled else None, "filled" if filled else "missing", n - 1)
+    return want
+
+
+def test_hourly_grid(spark):
+    # made-up readings: two in one hour, gaps of 2, 3 and 30 hours, nulls at both ends, and a site without any
+    start = dt.datetime(2024, 3, 31, 0, 0)
+    rows = [(1, start + dt.timedelta(minutes=m), t) for m, t in
+            [(-60, None), (5, 1.0), (50, 3.0), (180, 5.0), (240, None), (420, 9.0), (480, 8.0), (2340, 1.0), (2400, None)]]
+    rows.append((2, start, None))
+    table = spark.createDataFrame(rows, "site_id long, ts timestamp_ntz, temperature double")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in T.hourly_grid(table, 2).collect()}
+    want = _grid(rows, 2)
+    assert got.keys() == want.keys() and {s for _, s, _ in want.values()} == {"measured", "filled", "missing"}
+    for key, (t, *rest) in want.items():
+        assert got[key] == (t if t is None else pytest.approx(t), *rest)
+
+
+def test_gap_filled_readings(spark):
+    base = data_dir("sf0.01")
+    rows = [tuple(r) for r in W.readings(spark, base).select("site_id", "ts", "temperature").collect()]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in T.gap_filled_readings(spark, base).collect()}
+    want = _grid(rows, 6)
+    assert got.keys() == want.keys()
+    assert all(got[k] == (t if t is None else pytest.approx(t), *rest) for k, (t, *rest) in want.items())
