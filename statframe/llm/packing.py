@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from .batches import small_batches
 # How public split patterns of byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES_PER_PARTITION = 50_000
-MAX_EXCHANGES = 3
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = re.compile(f"[{WHITE_SPACE}]{{100000,}}")  # the encoder's pattern fails on about a million
 
 
 def byte_level_ranks(path: str) -> dict[bytes, int]:
@@ -62,13 +65,29 @@ def _encoder(ranks: dict[bytes, int]):
     return _encoders[key]
 
 
+def encode_text(encoder, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    A long run of white space is encoded by itself.  The split pattern makes one
+    word of it, except for its last character if more text follows.
+    """
+    ids, start = [], 0
+    for run in LONG_RUN.finditer(text) if len(text) >= 100_000 else ():
+        end = run.end() - (run.end() < len(text))
+        ids.append(encoder.encode_to_numpy(text[start:run.start()], disallowed_special=()))
+        ids.append(np.array(encoder._encode_single_piece(text[run.start():end]), "<u4"))
+        start = end
+    ids.append(encoder.encode_to_numpy(text[start:], disallowed_special=()))
+    return np.concatenate(ids)
+
+
 def _pieces(ranks: dict[bytes, int], end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
         for batch in batches:
             rows, number, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode_text(encoder, text.as_py() or ""), end_id).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for k, (i, j) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)
@@ -160,7 +179,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capaci
         )
 
     done = packed(pieces, max(1, pieces.count() // PIECES_PER_PARTITION), 0)
-    for exchange in range(1, MAX_EXCHANGES + 1):
+    for exchange in count(1):
         sizes = "count(distinct part) parts", "count(distinct part, bin) bins"
         open_parts = done.where("gap > 0")
         before = open_parts.selectExpr(*sizes).first()

@@ -186,6 +186,14 @@ def test_packing_keeps_every_token_once(docs):
         assert all(zlib.crc32(ids[x.start : x.start + x.length].tobytes()) == x.ids_crc32 for x in own)
 
 
+def test_packing_encodes_very_long_white_space():
+    encoder = packing._encoder(packing.byte_level_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    for run in (" " * 150_000, "\n \t" * 50_000, "\u3000" * 120_000):
+        for text in (run, run + "end", f"start{run}", f"start{run}middle{run}"):
+            assert packing.encode_text(encoder, text).tolist() == encoder.encode(text, disallowed_special=())
+    assert len(packing.encode_text(encoder, "a" + " " * 2_000_000 + "b")) > 1000  # beyond what the encoder takes whole
+
+
 def test_bin_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(1)
     for _ in range(50):
