@@ -915,3 +915,62 @@ def submission_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     priv = _scalar(mat.where(F.col("board") == "private"), F.avg((F.col("percent_proficient") - blend) ** 2))
     rows = [(t, float(w[i]), None) for i, t in enumerate(teams)] + [("_blend", None, priv)]
     return spark.createDataFrame(rows, "team string, weight double, private_mse double")
+
+
+def fair_weights(q: np.ndarray, c: np.ndarray, bias: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise w'Qw - 2c'w + penalty |bias'w| over the probability simplex.
+
+    The penalty acts like a price on the bias, between -penalty and penalty.  The
+    bias falls as the price rises: either an end of that range is right, or the
+    price at which the bias is 0.  The bias is nearly always piecewise linear in
+    the price, so straight lines find it quickly; every other step halves the range.
+    """
+    def at(price: float) -> tuple[np.ndarray, float]:
+        w = simplex_least_squares(q, c - price * bias / 2)
+        return w, float(bias @ w)
+
+    low, high = -penalty, penalty
+    (w_low, bias_low), (w_high, bias_high) = at(low), at(high)
+    if bias_high >= 0:
+        return w_high
+    if bias_low <= 0:
+        return w_low
+    for step in range(80):
+        part = 0.5 if step % 2 else bias_low / (bias_low - bias_high)
+        middle = low + (high - low) * part
+        w, left = at(middle)
+        if abs(left) < 1e-10 or high - low < 1e-9 * penalty:
+            break
+        if left > 0:
+            low, w_low, bias_low = middle, w, left
+        else:
+            high, w_high, bias_high = middle, w, left
+    return w if abs(left) < 1e-10 else (w_high * bias_low - w_low * bias_high) / (bias_low - bias_high)
+
+
+def fair_stack(spark: SparkSession, base_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Convex blend of the final uploads that also keeps its signed error alike for
+    economically disadvantaged and other students.
+
+    ``bias`` is the difference of mean errors on the public board; it is null if
+    either group has no rows there, and then doesn't count.
+    """
+    from ..operators.moments import gram
+
+    schema = "team string, weight double, bias double, private_mse double"
+    mat, teams = _final_matrix(spark, base_dir, ["public", "private"])
+    if not teams:
+        return spark.createDataFrame([("_blend", None, None, None)], schema)
+    groups = load(spark, base_dir, "proficiency_test").select("assessment_id", "subgroup_name").dropDuplicates(["assessment_id"])
+    mat = mat.join(groups, "assessment_id", "left")
+    public, y = mat.where(F.col("board") == "public"), F.col("percent_proficient")
+    columns = [F.col(f"`{t}`") for t in teams]
+    _, m, n = gram(public, {**dict(zip(teams, columns)), "": y})[()]
+    poor, other = (F.col("subgroup_name") == f"{no}Economically Disadvantaged" for no in ("", "Not "))
+    gaps = list(public.agg(*[F.avg(F.when(poor, p - y)) - F.avg(F.when(other, p - y)) for p in columns]).first())
+    bias, k = np.array([g or 0.0 for g in gaps]), len(teams)
+    w = fair_weights(m[:k, :k] / max(n, 1), m[:k, k] / max(n, 1), bias, penalty)
+    blend = sum((F.lit(float(v)) * p for v, p in zip(w, columns)), F.lit(0.0))
+    private = _scalar(mat.where(F.col("board") == "private"), F.avg((y - blend) ** 2))
+    total = None if None in gaps else float(bias @ w)
+    return spark.createDataFrame([(t, float(v), g, None) for t, v, g in zip(teams, w, gaps)] + [("_blend", None, total, private)], schema)
