@@ -321,6 +321,12 @@ def _pxs():
     return [F.lit(1.0), F.col("g"), F.col("v")]
 
 
+def _separates(rows: DataFrame, beta: np.ndarray) -> bool:
+    """Whether a fit puts every row on the side of its own class, so that larger coefficients always fit better."""
+    lowest = rows.agg(F.min((2 * F.col("y") - 1) * linear_predictor(beta, _pxs()))).first()[0]
+    return lowest is None or lowest > 0
+
+
 def protest_logistic(spark: SparkSession, base_dir: str, settings=((0.0, 0.0), (0.0, 10.0), (10.0, 0.0))) -> DataFrame:
     """Penalised logistic regressions of the protest flag on growth and
     value (intercept unpenalised), by (proximal) Newton passes; estimates are
@@ -329,6 +335,7 @@ def protest_logistic(spark: SparkSession, base_dir: str, settings=((0.0, 0.0), (
     out = []
     for l1, l2 in settings:
         b, _, ok = newton_fit(rows, _pxs(), F.col("y"), logistic_loss, l1=l1, l2=l2)
+        ok = ok and (l1 > 0 or l2 > 0 or not _separates(rows, b))
         for i, t in enumerate(PROTEST_TERMS):
             out.append((float(l1), float(l2), t, float(b[i]) if ok else None))
     rows.unpersist()
@@ -346,6 +353,7 @@ def protest_glm_links(spark: SparkSession, base_dir: str) -> DataFrame:
             start, _, _ = newton_fit(rows, _pxs(), F.col("y"), logistic_loss)
             start = start * (0.6 if link == "probit" else 1.0)
         b, nll, ok = newton_fit(rows, _pxs(), F.col("y"), binary_link_loss(link), beta0=start, max_iter=200)
+        ok = ok and not _separates(rows, b)
         for i, t in enumerate(PROTEST_TERMS):
             out.append((link, t, float(b[i]) if ok else None, float(2 * nll) if ok else None))
     rows.unpersist()

@@ -77,3 +77,13 @@ def test_unpenalised_logistic_matches_numpy_newton(spark):
     est = got.set_index("term")["estimate"]
     for i, t in enumerate(V.PROTEST_TERMS):
         assert math.isclose(est[t], b[i], rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_separated_classes_have_no_unpenalised_fit(spark, monkeypatch):
+    # made-up rows: every protest has higher growth than every other row
+    rows = spark.createDataFrame([(float(i >= 6), i / 10, float(i % 4)) for i in range(12)], "y double, g double, v double")
+    monkeypatch.setattr(V, "protest_rows", lambda *_: rows)
+    found = {}
+    for r in V.protest_logistic(spark, "", settings=((0.0, 0.0), (0.0, 1.0))).collect():
+        found.setdefault((r[0], r[1]), []).append(r["estimate"])
+    assert found[0.0, 0.0] == [None] * 3 and None not in found[0.0, 1.0]
