@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.hashing import hash64, pseudonym
 from ..operators.ordering import after_cut, hash_rank_cuts
 from ..operators.tidy import blank_to_null, collapse_distinct, first_substring_match, rollup_categories, whole_number
-from ..sources.stages import materialize
-from ..sources.tables import load
+from ..sources.stages import contents, materialize
+from ..sources.tables import load, table_path
 
 DEFAULT_SALT = "statframe-salt"
 YEARS = [2015, 2016, 2017, 2018, 2019]
@@ -138,10 +138,12 @@ def appraisal_history(
 
     Built in one shuffle: a single ``groupBy(acct)`` keeps the current version
     of each year as ``max`` of a struct.  With ``stage_dir`` the finished table
-    is saved and reused after a stop instead of being rebuilt.
+    is saved and reused after a stop instead of being rebuilt, until the extract's
+    files change.
     """
     if stage_dir:
-        made_from = hashlib.sha256(f"{base_dir}\n{salt}".encode()).hexdigest()[:16]
+        files = contents(spark, table_path(base_dir, "appraisal_accounts"))
+        made_from = hashlib.sha256(f"{base_dir}\n{salt}\n{files}".encode()).hexdigest()[:16]
         return materialize(spark, f"{stage_dir}/appraisal_history-{made_from}", lambda: _build_history(spark, base_dir, salt))
     return _build_history(spark, base_dir, salt)
 

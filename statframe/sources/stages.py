@@ -30,6 +30,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
 
 
+def contents(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of the file ``path``, or of the files in that folder."""
+    files, found = _located(spark, path)
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(found))
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                 partition_by: list[str] | None = None) -> DataFrame:
     """Read the finished stage at ``path``, or build it, save it and read it."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from statframe.plans import appraisal as A
@@ -92,3 +93,16 @@ def test_approx_profile_within_bounds(spark):
         lo = sum(1 for x in vals if x < v)
         hi = sum(1 for x in vals if x <= v)
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_saved_history_follows_its_extract(spark, scratch_dir):
+    """A corrected extract in the same folder is not answered with the old table."""
+    extract, stages = os.path.join(scratch_dir, "appraisal_accounts.parquet"), os.path.join(scratch_dir, "stages")
+    rows = pq.read_table(os.path.join(data_dir("odd"), "appraisal_accounts.parquet"))
+    sizes = []
+    for part in (rows, rows, rows.slice(0, len(rows) // 2)):
+        if not sizes or part is not rows:
+            pq.write_table(part, extract)
+        sizes.append(A.appraisal_history(spark, scratch_dir, stage_dir=stages).count())
+    assert sizes[0] == sizes[1] > sizes[2]
+    assert len(os.listdir(stages)) == 2
