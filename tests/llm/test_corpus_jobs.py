@@ -212,6 +212,19 @@ def test_byte_pairs_round_trip(docs, texts):
         assert r.ids == expected.encode_ordinary(text) and bytes(r.back) == text.encode()
 
 
+def test_byte_pairs_of_long_words_and_rare_characters():
+    import regex
+    import tiktoken
+
+    ranks = byte_pairs.rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    expected = tiktoken.Encoding("own", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = "".join(RNG.choice("aabcdeéstß") for _ in range(50_000))  # one made-up word, which has to take far less than n * n steps
+    scattered = "".join(f"x{chr(c)} {chr(c)}" for c in [*range(0x3100), *range(0xFE00, 0x10000), *range(0x1F600, 0x1F650)])
+    for text in (letters, scattered, " " * 5000 + "a", "aaaa" * 50 + " it's 12345"):
+        ids = [i for word in regex.findall(packing.SPLIT_PATTERN, text) for i in byte_pairs.encode_word(word.encode(), ranks)]
+        assert ids == expected.encode_ordinary(text)
+
+
 def test_token_counts_match_the_unigram_tokenizer(docs, texts):
     from tokenizers import Tokenizer, models
 
