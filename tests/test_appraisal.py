@@ -79,6 +79,13 @@ def test_profile_matches_duckdb(spark, scale):
     assert prof.loc["acct", "blanks"] == e[0] and prof.loc["acct", "distinct_values"] == e[1]
 
 
+def test_profile_counts_distinct_values_without_wide_copies(spark):
+    rows = [(0.0, "a", None), (-0.0, "A", None), (float("nan"), " a", None), (float("nan"), "", None), (None, None, None)]
+    prof = A.profile(spark.createDataFrame(rows, "x double, s string, none int"))
+    assert {r.column: r.distinct_values for r in prof.collect()} == {"x": 2, "s": 4, "none": 0}
+    assert "Expand" not in prof._jdf.queryExecution().toString()  # a copy of every row for each column
+
+
 def test_approx_profile_within_bounds(spark):
     base = data_dir("sf0.01")
     prof = A.approx_table_profile(spark, base).toPandas().set_index("column")
