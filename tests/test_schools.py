@@ -229,6 +229,16 @@ def test_knn_regression_brute_force(spark):
         assert abs(got.loc[r.assessment_id, "prediction"] - tr.y[sel].mean()) < 1e-9
 
 
+def test_neighbours_are_points_not_rows(spark):
+    # made-up schools: 500 rows share each of three points
+    train = spark.createDataFrame([([float(i % 3), 0.0], float(i)) for i in range(1500)], "v array<double>, y double")
+    places = spark.createDataFrame([([0.1, 0.0],)] * 40 + [([5.0, 0.0],)], "v array<double>")
+    got = {(r.v[0], r.n, r.y, r["rank"]) for r in S._nearest_points(places, train, 501).collect()}
+    total = {p: float(sum(range(p, 1500, 3))) for p in range(3)}
+    assert got == {(0.1, 500, total[0], 1), (0.1, 500, total[1], 501), (5.0, 500, total[2], 1), (5.0, 500, total[1], 501)}
+    assert S._nearest_points(places, train, 501).count() == 4
+
+
 def test_spline_basis_is_natural(spark):
     base = data_dir("sf0.1")
     got = S.spline_basis(spark, base).toPandas()
