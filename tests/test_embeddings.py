@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from statframe.operators import neighbors as N
 from statframe.plans import embeddings as E
 
 from .conftest import data_dir
@@ -229,3 +230,26 @@ def test_silhouette(spark):
         s = 0.0 if not own.any() or (a == 0 and b == 0) else (b - a) / max(a, b)
         assert math.isclose(got.iloc[i].silhouette, s, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(got.iloc[i].b, b, rel_tol=1e-9)
+
+
+def test_rows_go_to_few_tiles():
+    for n in (20_000, 200_000, 1_200_000):
+        assert N._blocks(n, N.BLOCK, 24) + N._blocks(n, N.REFERENCE_BLOCK) <= 29
+        assert N._blocks(n, N.BLOCK, 8) <= 19
+
+
+def test_neighbours_across_blocks_and_parts(spark, monkeypatch):
+    monkeypatch.setattr(N, "PARTS", (7, 11))
+    for name in ("BLOCK", "REFERENCE_BLOCK"):
+        monkeypatch.setattr(N, name, 60)
+    x = np.random.default_rng(4).integers(0, 4, (150, 3)).astype(float)  # made-up points with many ties
+    rows = spark.createDataFrame([(i, v.tolist(), 1 + i % 3) for i, v in enumerate(x)], "id long, v array<double>, c int")
+    d = _dist(x)
+    sums = N.distance_sums(rows, "id", "v", "c", 3).toPandas().set_index("id").loc[range(150)].to_numpy()
+    assert np.allclose(sums, np.column_stack([d[:, c::3].sum(axis=1) for c in range(3)]))
+    pairs = {(r.a_id, r.b_id) for r in N.radius_pairs(rows.select("id", "v"), "id", "v", 1.0).collect()}
+    assert pairs == {(i, j) for i in range(150) for j in range(i + 1, 150) if d[i, j] <= 1}
+    np.fill_diagonal(d, np.inf)
+    near = N.knn_join(rows, rows.withColumnRenamed("id", "other"), "id", "other", "v", 5, exclude_self=True).collect()
+    want = {(i, j, 1 + int((d[i] < d[i, j]).sum())) for i in range(150) for j in np.flatnonzero(d[i] <= np.sort(d[i])[4])}
+    assert len(near) == len(want) and {(r.id, r.other, r["rank"]) for r in near} == want
