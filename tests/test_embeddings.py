@@ -253,3 +253,16 @@ def test_neighbours_across_blocks_and_parts(spark, monkeypatch):
     near = N.knn_join(rows, rows.withColumnRenamed("id", "other"), "id", "other", "v", 5, exclude_self=True).collect()
     want = {(i, j, 1 + int((d[i] < d[i, j]).sum())) for i in range(150) for j in np.flatnonzero(d[i] <= np.sort(d[i])[4])}
     assert len(near) == len(want) and {(r.id, r.other, r["rank"]) for r in near} == want
+
+
+def test_blocks_are_compared_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK", 10)
+    monkeypatch.setattr(N, "REFERENCE_BLOCK", 20)
+    monkeypatch.setattr(N, "PACKED", (4, 5))
+    rows = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(50)], "id long, v array<double>")
+    near = N.knn_join(rows, rows.withColumnRenamed("id", "other"), "id", "other", "v", 1, exclude_self=True)
+    pairs = N.radius_pairs(rows, "id", "v", 1.0)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (near, pairs)]
+    assert not any("CoGroup" in plan for plan in plans)  # it would send a row once for every block it meets
+    assert {(r.id, r.other) for r in near.collect()} == {(i, j) for i in range(50) for j in (i - 1, i + 1) if 0 <= j < 50}
+    assert {(r.a_id, r.b_id) for r in pairs.collect()} == {(i, i + 1) for i in range(49)}
