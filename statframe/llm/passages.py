@@ -21,6 +21,7 @@ are one passage, and count when they have ``min_words`` words or more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources.tables import load
-from .batches import join_narrow, small_batches
+from .batches import brief_shuffles, join_narrow, small_batches
 from .words import SLICE_BYTES, text_slices, windows
 
 SEED_WORDS = 8
@@ -45,33 +46,31 @@ CHARS_PER_BLOCK = 12_000_000
 ROWS_PER_BLOCK = 4_000
 
 
-def _runs(blocks: int):
-    """Hash all runs of words and deal them over blocks, a few bytes for each run."""
+def _runs(blocks: int, length: int):
+    """Hash all runs of ``length`` words and deal them over blocks, a few bytes for each run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), 3 * SLICE_BYTES):
                 hashes, owners = part.hashes(fold=True), part.owner()
                 ids = batch.column("id").slice(part.first, part.n)
-                for length in SEED_LENGTHS:
-                    at, runs = windows(hashes, part, length)
-                    if not len(at):
-                        continue
-                    block = (((runs >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int32)
-                    order = np.argsort(block, kind="stable")
-                    cuts = [*np.flatnonzero(np.diff(block[order], prepend=-1)).tolist(), len(order)]
-                    for i, j in zip(cuts, cuts[1:]):
-                        own = order[i:j]
-                        texts, counts = np.unique(owners[at[own]], return_counts=True)
-                        steps = np.diff(at[own], prepend=0).astype(np.uint32)
-                        yield pa.record_batch({
-                            "block": pa.array([block[own[0]]], pa.int32()),
-                            "length": pa.array([length], pa.int32()),
-                            "ids": pa.array([ids.take(pa.array(texts)).to_pylist()], pa.list_(ids.type)),
-                            "texts": pa.array([np.stack([counts, part.words[texts]]).astype(np.int32).tobytes()], pa.binary()),
-                            # the high bytes of the steps are mostly zero and compress well side by side
-                            "steps": pa.array([steps.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
-                            "runs": pa.array([runs[own].astype(np.uint32).tobytes()], pa.binary()),
-                        })
+                at, runs = windows(hashes, part, length)
+                if not len(at):
+                    continue
+                block = (((runs >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(block, kind="stable")
+                cuts = [*np.flatnonzero(np.diff(block[order], prepend=-1)).tolist(), len(order)]
+                for i, j in zip(cuts, cuts[1:]):
+                    own = order[i:j]
+                    texts, counts = np.unique(owners[at[own]], return_counts=True)
+                    steps = np.diff(at[own], prepend=0).astype(np.uint32)
+                    yield pa.record_batch({
+                        "block": pa.array([block[own[0]]], pa.int32()),
+                        "ids": pa.array([ids.take(pa.array(texts)).to_pylist()], pa.list_(ids.type)),
+                        "texts": pa.array([np.stack([counts, part.words[texts]]).astype(np.int32).tobytes()], pa.binary()),
+                        # the high bytes of the steps are mostly zero and compress well side by side
+                        "steps": pa.array([steps.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
+                        "runs": pa.array([runs[own].astype(np.uint32).tobytes()], pa.binary()),
+                    })
     return run
 
 
@@ -167,17 +166,23 @@ def best_chains(x: np.ndarray, y: np.ndarray) -> Iterator[list[int]]:
 
 
 def _chains(table: pa.Table) -> pa.Table:
-    """Chain the matches of each pair of documents in a block of later documents."""
+    """Chain the matches of each pair of documents in a block of later documents.
+
+    ``low`` and ``high`` bound the words of ``a`` that alignment can look at; chains count from ``low``.
+    """
     table = table.sort_by([("a", "ascending"), ("b", "ascending")]).combine_chunks()
     a, b = table.column("a").combine_chunks(), table.column("b").combine_chunks()
     new = pc.or_(pc.not_equal(a[1:], a[:-1]), pc.not_equal(b[1:], b[:-1]))
     cuts = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1).tolist(), len(a)]
-    places, chained = table.column("places").to_pylist(), []
+    places, chained, low, high = table.column("places").to_pylist(), [], [], []
     for i, j in zip(cuts, cuts[1:]):
         x, y = _thinned(*np.frombuffer(b"".join(places[i:j]), np.int32).reshape(-1, 2).T)
-        chained.append([np.stack([x[chain], y[chain]]).astype(np.int32).tobytes() for chain in best_chains(x, y)])
+        low.append(max(int(x.min()) - MAX_EXTENSION, 0))
+        high.append(int(x.max()) + SEED_WORDS + MAX_EXTENSION)
+        chained.append([np.stack([x[chain] - low[-1], y[chain]]).astype(np.int32).tobytes() for chain in best_chains(x, y)])
     rows = pa.array(cuts[:-1], pa.int64())
-    return pa.table({"a": a.take(rows), "b": b.take(rows), "chains": pa.array(chained, pa.list_(pa.binary()))})
+    return pa.table({"a": a.take(rows), "b": b.take(rows), "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32()),
+                     "chains": pa.array(chained, pa.list_(pa.binary()))})
 
 
 def _reach(x: np.ndarray, y: np.ndarray) -> int:
@@ -271,23 +276,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
     blocks = max(32, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * len(SEED_LENGTHS) // CHARS_PER_BLOCK)
-    matches = (
-        texts.mapInArrow(_runs(blocks), f"block int, length int, ids array<{kind}>, texts binary, steps binary, runs binary")
-        .groupBy("block", "length").applyInArrow(_matches, f"a {kind}, b {kind}, places binary").checkpoint()
-    )
-    groups = max(32, matches.count() // ROWS_PER_BLOCK)
-    chains = (
-        matches.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(groups)))
-        .groupBy("block").applyInArrow(_chains, f"a {kind}, b {kind}, chains array<binary>").checkpoint()
-    )
+    # the runs take more room than the texts, so each length is matched and freed before the next
+    with brief_shuffles(spark):
+        matches = reduce(DataFrame.unionAll, [
+            texts.mapInArrow(_runs(blocks, length), f"block int, ids array<{kind}>, texts binary, steps binary, runs binary")
+            .groupBy("block").applyInArrow(_matches, f"a {kind}, b {kind}, places binary").checkpoint()
+            for length in SEED_LENGTHS])
+        groups = max(32, matches.count() // ROWS_PER_BLOCK)
+        chains = (
+            matches.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(groups)))
+            .groupBy("block").applyInArrow(_chains, f"a {kind}, b {kind}, low int, high int, chains array<binary>").checkpoint()
+        )
     wanted = chains.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     words = (
         join_narrow(texts, wanted, "id", "left_semi").mapInArrow(_word_hashes, f"id {kind}, words binary")
         .persist(StorageLevel.DISK_ONLY)
     )
-    with small_batches(spark):
+    with small_batches(spark), brief_shuffles(spark):
         stretches = (
-            chains.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+            chains.join(words.toDF("a", "words_a"), "a")
+            .select("a", "b", "chains", F.expr("substring(words_a, 4 * low + 1, 4 * (high - low))").alias("words_a"))
+            .join(words.toDF("b", "words_b"), "b")
             .mapInArrow(_aligned, f"id {kind}, source {kind}, begin int, end int")
             .checkpoint()
         )

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -275,3 +276,15 @@ def test_nearest_vectors_reach_recall(spark):
         hits += len(set(np.lexsort((np.arange(3000), far))[:10]) & set(found[i]))
     assert found.keys() == set(range(0, 3000, 100)) and hits >= 0.9 * 300
     assert found[100][:2] == [5, 105]
+
+
+def test_passages_leave_no_shuffled_runs_behind(spark):
+    def room():
+        folders = Path(spark.sparkContext._temp_dir).parents[1].glob("blockmgr-*/*/shuffle_*.data")
+        return {path: path.stat().st_size for path in folders}
+
+    docs = spark.createDataFrame([(i, " ".join(words(500))) for i in range(200)], "doc_id long, text string")
+    before = room()
+    assert passages.repeated_passages(docs).count() == 0
+    # a run takes four bytes or more, and each of the 100,000 words begins a run of either length
+    assert sum(size for path, size in room().items() if path not in before) < 100_000
