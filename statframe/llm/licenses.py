@@ -7,7 +7,8 @@ A passage and a template are compared by the Dice coefficient of their sets of
 word pairs, after lower-casing and dropping punctuation.  A coefficient of t
 needs sizes within a factor (2 - t) / t of each other, so most templates are
 ruled out by size alone.  It also needs most of the template's word pairs, and
-so at least one of a few telling words; most passages have none and go no
+so at least one of a few telling pairs and one of a few telling words.  Most
+documents have no telling pair, and most passages no telling word; they go no
 further.  All of it runs as DataFrame expressions.
 """
 
@@ -111,13 +112,26 @@ def _pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def _needed(pairs: list[str], least: float) -> int:
+    """How many of a template's pairs a passage has at least if it is similar enough."""
+    return math.ceil(least * (1 + least / (2 - least)) / 2 * len(pairs) - 1e-9)
+
+
+def _telling_pairs(pairs: list[str], least: float) -> list[str]:
+    """Pairs of which every passage similar enough to the template has one: all but ``needed - 1``.
+
+    Pairs of two long words come first, as few other texts have them.
+    """
+    rarest = sorted(pairs, key=lambda p: (-min(map(len, p.split())), -len(p), p))
+    return rarest[: len(pairs) - _needed(pairs, least) + 1]
+
+
 def _telling_words(pairs: list[str], least: float) -> set[str]:
     """Words of which every passage similar enough to the template has one.
 
-    Such a passage has at least ``needed`` of the pairs.  Longest words come
-    first, until fewer than ``needed`` pairs are without any of them.
+    Longest words come first, until too few pairs are without any of them.
     """
-    needed = math.ceil(least * (1 + least / (2 - least)) / 2 * len(pairs) - 1e-9)
+    needed = _needed(pairs, least)
     chosen: set[str] = set()
     for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
         if sum(not chosen & set(p.split()) for p in pairs) < needed:
@@ -157,6 +171,11 @@ def _windows(words: Column, known: list[tuple[list[str], list[str]]], least: flo
     return F.transform(best, lambda h: h["words"])
 
 
+def _neighbours(words: Column) -> Column:
+    """Every word with the next one; the last word has none and gives null."""
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
 def _word_pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
                                        lambda a, b: F.concat_ws(" ", a, b)))
@@ -181,6 +200,10 @@ def license_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     table = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs"))
                       for name, pairs in known])
     telling = F.array(*map(F.lit, sorted(set().union(*(_telling_words(pairs, least) for _, pairs in known)))))
+    telling_pairs = F.array(*map(F.lit, sorted({p for _, pairs in known for p in _telling_pairs(pairs, least)})))
+    flat = F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    # a list of one, so that the words are split once for all of the test
+    promising = F.exists(F.array(F.split(flat, " ")), lambda w: F.arrays_overlap(_neighbours(w), telling_pairs))
     plain = F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
     paragraphs = F.transform(F.split("plain", r"\n ?\n"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
     sentences = F.transform(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[.!?]\s+"),
@@ -188,9 +211,8 @@ def license_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     word_lists = F.transform(F.concat(F.split("plain", "\n"), paragraphs, "sentences"),
                              lambda p: F.array_remove(F.split(F.trim(p), " ", most_words + 1), ""))
     candidates = (
-        docs.select(F.col(id_col).alias("id"), plain.alias("plain"), sentences.alias("sentences"))
+        docs.where(promising).select(F.col(id_col).alias("id"), plain.alias("plain"), sentences.alias("sentences"))
         .withColumn("all", F.array_remove(F.split("plain", "[ \n]+"), ""))
-        .where(F.arrays_overlap("all", telling))
         .select("id", F.explode(F.array_distinct(F.concat(F.filter(
             word_lists, lambda w: F.size(w).between(low + 1, most_words) & F.arrays_overlap(w, telling)),
             _windows(F.col("all"), [(_words(t), _pairs(t)) for texts in templates.values() for t in texts], least)))).alias("words"))

@@ -135,6 +135,14 @@ def test_license_passages(spark):
     assert [(r.doc_id, r.license, r.score) for r in licenses.license_passages(docs).collect()] == [(1, "MIT", 1.0)]
 
 
+def test_similar_passages_have_a_telling_pair():
+    for texts in licenses.TEMPLATES.values():
+        for pairs in map(licenses._pairs, texts):
+            for least in (0.5, 0.8, 1.0):
+                others = len(pairs) - len(licenses._telling_pairs(pairs, least))
+                assert others < licenses._needed(pairs, least)  # so no passage can do without
+
+
 def test_license_notices_among_other_words(spark):
     # made-up notices that share their line with other words
     filler = " ".join(words(40))
