@@ -47,7 +47,7 @@ MAX_REDRAWS = 16
 DRAWS_WITHOUT_COMMON = 4
 COMMON_SHARE = 1 / 500
 COUNTED_AT_ONCE = 4_000_000
-CELLS = 128
+CELLS = 512
 TILE_SETS = 4096
 _U = np.uint64
 
@@ -231,34 +231,40 @@ def _buckets(table: pa.Table) -> pa.Table:
 
 
 def _cell_counts(owner: np.ndarray, grams: np.ndarray, n: int) -> np.ndarray:
-    """How many shingles of each set fall into each of 128 cells, 255 at most."""
-    cells = owner * CELLS + (mix(grams) >> _U(57)).astype(np.int64)
+    """How many shingles of each set fall into each of 512 cells, 255 at most."""
+    cells = owner * CELLS + (mix(grams) >> _U(55)).astype(np.int64)
     return np.minimum(np.bincount(cells, minlength=n * CELLS), 255).astype(np.uint8).reshape(n, CELLS)
 
 
 def _near_counts(table: pa.Table) -> pa.Table:
-    """Pairs in a bucket, of different components, whose cell counts allow a link.
+    """Pairs that share a bucket, of different components, whose cell counts allow a link.
 
     Counts that differ by more than (x + y) / 9 in total prove that the sets do.
+    A row is a set with its buckets of one family, so a pair is compared once
+    for all the buckets that it shares there.
     """
-    bucket, sets, component, tile, low, high, size = (
-        table.column(c).to_numpy() for c in ("bucket", "set_hash", "component", "tile", "low", "high", "size"))
+    sets, component, tile, low, high, size = (
+        table.column(c).to_numpy() for c in ("set_hash", "component", "tile", "low", "high", "size"))
     cells = np.frombuffer(b"".join(table.column("cells").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
-    order = np.argsort(bucket, kind="stable")
-    ends = np.append(np.flatnonzero(np.diff(bucket[order])) + 1, len(order))
-    left, right, begin = [], [], 0
-    for end in ends:
-        own = order[begin:end]
-        begin = end
-        for k in range(len(own) - 1):
-            i, others = own[k], own[k + 1 :]
-            others = others[component[others] != component[i]]
-            if low[i] != high[i]:
-                others = others[tile[others] != tile[i]]
-            apart = np.abs(cells[others] - cells[i]).sum(axis=1)
-            near = others[apart * 9 <= size[others] + size[i]]
-            left.append(np.minimum(sets[near], sets[i]))
-            right.append(np.maximum(sets[near], sets[i]))
+    shared = table.column("buckets").combine_chunks()
+    owner = np.repeat(np.arange(len(sets)), shared.value_lengths().to_numpy())
+    bucket = np.unique(shared.flatten().to_numpy(), return_inverse=True)[1]
+    members = owner[np.argsort(bucket, kind="stable")]
+    edges = np.concatenate([[0], np.cumsum(np.bincount(bucket))])
+    buckets = np.split(bucket, np.flatnonzero(np.diff(owner)) + 1)
+    left, right, met = [], [], np.zeros(len(sets), bool)
+    for i, own in enumerate(buckets if len(sets) else []):
+        for b in own:
+            met[members[edges[b] : edges[b + 1]]] = True
+        others = np.flatnonzero(met[i + 1 :]) + i + 1
+        met[:] = False
+        others = others[component[others] != component[i]]
+        if low[i] != high[i]:
+            others = others[tile[others] != tile[i]]
+        apart = np.abs(cells[others] - cells[i]).sum(axis=1)
+        near = others[apart * 9 <= size[others] + size[i]]
+        left.append(np.minimum(sets[near], sets[i]))
+        right.append(np.maximum(sets[near], sets[i]))
     none = np.zeros(0, np.int64)
     return pa.table({"a": np.concatenate([none, *left]), "b": np.concatenate([none, *right])})
 
@@ -266,24 +272,31 @@ def _near_counts(table: pa.Table) -> pa.Table:
 def _near_pairs(buckets: DataFrame, cells: DataFrame, joined: DataFrame) -> DataFrame:
     """Pairs of sets that share a bucket, are in different components and may be linked.
 
+    Near copies share many buckets.  Buckets with the same smallest set are a
+    family and are compared together, so few pairs are found more than once.
     Large buckets are cut into tiles, and each pair of tiles is a group of its own.
     """
     placed = buckets.join(joined.toDF("set_hash", "component"), "set_hash", "left").withColumn(
         "component", F.coalesce("component", "set_hash"))
     split = (
         placed.groupBy("bucket")
-        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"),
+             F.min("set_hash").alias("first"))
         .where("least <> most")
-        .select("bucket", F.ceil(F.col("members") / TILE_SETS).cast("int").alias("tiles"))
+        .select("bucket", "first", F.ceil(F.col("members") / TILE_SETS).cast("int").alias("tiles"))
+    )
+    apart = (
+        placed.join(split, "bucket").groupBy("first", "tiles", "set_hash", "component")
+        .agg(F.collect_list("bucket").alias("buckets")).checkpoint()
     )
-    apart = placed.join(split, "bucket").checkpoint()
     blocks = max(32, apart.count() // TILE_SETS)
     return (
         apart.join(cells, "set_hash")
         .withColumn("tile", F.pmod(F.xxhash64("set_hash"), "tiles").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other"),
-                      "block": F.pmod("bucket", F.lit(blocks))})
+                      "block": F.pmod("first", F.lit(blocks))})
+        .drop("first", "tiles")
         .groupBy("block", "low", "high").applyInArrow(_near_counts, "a long, b long").distinct()
     )
 

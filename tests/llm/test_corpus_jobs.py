@@ -11,6 +11,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,17 @@ def test_license_passages(spark):
     assert [(r.doc_id, r.license, r.score) for r in licenses.license_passages(docs).collect()] == [(1, "MIT", 1.0)]
 
 
+def test_pairs_in_many_common_buckets_are_compared_once():
+    # sets 1 to 3 share buckets 7 to 9, 4 is only in 9, and 3 is known to belong to 1
+    cells = bytes(shingle_join.CELLS)
+    rows = [(1, 1, [7, 8, 9]), (2, 2, [7, 8, 9]), (3, 1, [7, 8, 9]), (4, 4, [9])]
+    table = pa.table({
+        "set_hash": [r[0] for r in rows], "component": [r[1] for r in rows], "buckets": [r[2] for r in rows],
+        **{name: [0] * len(rows) for name in ("tile", "low", "high")}, "size": [20] * len(rows), "cells": [cells] * len(rows)})
+    found = shingle_join._near_counts(table).to_pylist()
+    assert sorted((r["a"], r["b"]) for r in found) == [(1, 2), (1, 4), (2, 3), (2, 4), (3, 4)]
+
+
 def test_similar_passages_have_a_telling_pair():
     for texts in licenses.TEMPLATES.values():
         for pairs in map(licenses._pairs, texts):
