@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from ..sources.tables import load
 from .batches import brief_shuffles, join_narrow, small_batches
-from .words import SLICE_BYTES, text_slices, windows
+from .words import SLICE_BYTES, TextSlice, mix, text_slices, windows
 
 SEED_WORDS = 8
 GAP_COST = 0.1
@@ -42,12 +42,31 @@ MAX_EXTENSION = 64
 JOIN_GAP = 6
 MIN_ALIGNED = 16
 SEED_LENGTHS = (SEED_WORDS, MIN_ALIGNED)
+KEY_WORDS = 4
 CHARS_PER_BLOCK = 12_000_000
-ROWS_PER_BLOCK = 4_000
+
+
+def _smallest_keys(hashes: np.ndarray, part: TextSlice, length: int) -> np.ndarray:
+    """For each run of ``length`` words, the smallest hash of ``KEY_WORDS`` words in a row within it.
+
+    Equal runs have the same key, and runs that follow each other mostly share theirs.
+    """
+    keys = np.full(len(hashes), np.iinfo(np.uint64).max, np.uint64)
+    at, found = windows(hashes, part, KEY_WORDS)
+    keys[at] = found
+    smallest, reach = keys, 1
+    while reach < length - KEY_WORDS + 1:
+        step = min(reach, length - KEY_WORDS + 1 - reach)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        reach += step
+    return smallest
 
 
 def _runs(blocks: int, length: int):
-    """Hash all runs of ``length`` words and deal them over blocks, a few bytes for each run."""
+    """Hash all runs of ``length`` words and deal them over blocks, a few bytes for each run.
+
+    Runs that follow each other mostly go to one block, so a long copy is found there in few pieces.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), 3 * SLICE_BYTES):
@@ -56,7 +75,9 @@ def _runs(blocks: int, length: int):
                 at, runs = windows(hashes, part, length)
                 if not len(at):
                     continue
-                block = (((runs >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int32)
+                keys = mix(_smallest_keys(hashes, part, length)[at])
+                block = (((keys >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int32)
+                groups = batch.column("part").slice(part.first, part.n).to_numpy()
                 order = np.argsort(block, kind="stable")
                 cuts = [*np.flatnonzero(np.diff(block[order], prepend=-1)).tolist(), len(order)]
                 for i, j in zip(cuts, cuts[1:]):
@@ -66,7 +87,7 @@ def _runs(blocks: int, length: int):
                     yield pa.record_batch({
                         "block": pa.array([block[own[0]]], pa.int32()),
                         "ids": pa.array([ids.take(pa.array(texts)).to_pylist()], pa.list_(ids.type)),
-                        "texts": pa.array([np.stack([counts, part.words[texts]]).astype(np.int32).tobytes()], pa.binary()),
+                        "texts": pa.array([np.stack([counts, part.words[texts], groups[texts]]).astype(np.int32).tobytes()], pa.binary()),
                         # the high bytes of the steps are mostly zero and compress well side by side
                         "steps": pa.array([steps.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
                         "runs": pa.array([runs[own].astype(np.uint32).tobytes()], pa.binary()),
@@ -78,15 +99,19 @@ def _matches(table: pa.Table) -> pa.Table:
     """Match the occurrences of each run with the smallest document that has it.
 
     The low half of a hash tells the runs of a block apart; alignment sorts out
-    the rare mix-up.  Returns one row per pair of documents.
+    the rare mix-up.  Returns one row per ``part`` of later documents.  It lists
+    pairs of documents, the number of stretches of each pair (``sizes``), and
+    for each stretch the places of its first match and how many follow each
+    other (``stretches``).
     """
     ids = pa.chunked_array([c.flatten() for c in table.column("ids").chunks]).combine_chunks()
     ranks = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.uint64)
-    counts, at = [], []
+    counts, parts, at = [], [], []
     for texts, steps in zip(table.column("texts"), table.column("steps")):
-        n, begin = np.frombuffer(texts.as_buffer(), np.int32).reshape(2, -1)
+        n, begin, part = np.frombuffer(texts.as_buffer(), np.int32).reshape(3, -1)
         step = np.ascontiguousarray(np.frombuffer(steps.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
         counts.append(n)
+        parts.append(part)
         at.append((np.cumsum(step, dtype=np.int64) - np.repeat(begin, n)).astype(np.int32))
     text, at = np.repeat(np.arange(len(ids), dtype=np.int32), np.concatenate(counts)), np.concatenate(at)
     runs = np.concatenate([np.frombuffer(r.as_buffer(), np.uint32) for r in table.column("runs")])
@@ -97,18 +122,32 @@ def _matches(table: pa.Table) -> pa.Table:
     origin = np.repeat(first, np.diff(np.append(first, len(key))))
     later = np.flatnonzero(key != key[origin])
     a, b = order[origin[later]], order[later]
-    pair = (ranks[text[a]] << np.uint64(32)) | ranks[text[b]]
-    order = np.argsort(pair, kind="stable")
-    a, b, pair = a[order], b[order], pair[order]
-    cuts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])) if len(pair) else np.zeros(0, np.int64)
-    edges = (np.append(cuts, len(pair)) * 8).astype(np.int32)
-    places = np.stack([at[a], at[b]], axis=1)
+    part, pair = np.concatenate(parts)[text[b]], (ranks[text[b]] << np.uint64(32)) | ranks[text[a]]
+    order = np.lexsort((at[b], at[b] - at[a], pair, part))
+    a, b, part, pair = a[order], b[order], part[order], pair[order]
+    x, y = at[a], at[b]
+    new_pair = _changes(pair)
+    begins = np.flatnonzero(new_pair | _changes(y - x) | np.append(True, y[1:] != y[:-1] + 1)[: len(y)])
+    stretches = np.stack([x[begins], y[begins], np.diff(np.append(begins, len(y)))], axis=1).astype(np.int32)
+    pairs = np.flatnonzero(new_pair)
+    sizes = np.diff(np.append(np.searchsorted(begins, pairs), len(begins))).astype(np.int32)
+    cuts = np.flatnonzero(_changes(part[pairs]))
+    edges = np.append(cuts, len(pairs)).astype(np.int32)
+    bounds = np.append(0, np.cumsum(sizes))[edges]
     return pa.table({
-        "a": ids.take(pa.array(text[a[cuts]])), "b": ids.take(pa.array(text[b[cuts]])),
-        "places": pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(edges), pa.py_buffer(places.tobytes())]),
+        "part": pa.array(part[pairs[cuts]], pa.int32()),
+        "a": pa.ListArray.from_arrays(edges, ids.take(pa.array(text[a[pairs]]))),
+        "b": pa.ListArray.from_arrays(edges, ids.take(pa.array(text[b[pairs]]))),
+        "sizes": pa.array([sizes[i:j].tobytes() for i, j in zip(edges, edges[1:])], pa.binary()),
+        "stretches": pa.array([stretches[i:j].tobytes() for i, j in zip(bounds, bounds[1:])], pa.binary()),
     })
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
 def _thinned(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Leave out matches whose words the matches around them cover."""
     shift = y.astype(np.int64) - x
@@ -166,21 +205,26 @@ def best_chains(x: np.ndarray, y: np.ndarray) -> Iterator[list[int]]:
 
 
 def _chains(table: pa.Table) -> pa.Table:
-    """Chain the matches of each pair of documents in a block of later documents.
+    """Chain the matches of each pair of documents in a part of the later documents.
 
     ``low`` and ``high`` bound the words of ``a`` that alignment can look at; chains count from ``low``.
     """
-    table = table.sort_by([("a", "ascending"), ("b", "ascending")]).combine_chunks()
-    a, b = table.column("a").combine_chunks(), table.column("b").combine_chunks()
-    new = pc.or_(pc.not_equal(a[1:], a[:-1]), pc.not_equal(b[1:], b[:-1]))
-    cuts = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1).tolist(), len(a)]
-    places, chained, low, high = table.column("places").to_pylist(), [], [], []
-    for i, j in zip(cuts, cuts[1:]):
-        x, y = _thinned(*np.frombuffer(b"".join(places[i:j]), np.int32).reshape(-1, 2).T)
+    a, b = (pa.chunked_array([c.flatten() for c in table.column(name).chunks]).combine_chunks() for name in ("a", "b"))
+    sizes, stretches = (np.concatenate([np.frombuffer(part.as_buffer(), np.int32) for part in table.column(name)])
+                        for name in ("sizes", "stretches"))
+    ranks = [pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64) for ids in (a, b)]
+    pair, of = (ranks[0] << 32) | ranks[1], np.repeat(np.arange(len(a)), sizes)
+    order = np.argsort(pair[of], kind="stable")
+    of, stretches = of[order], stretches.reshape(-1, 3)[order]
+    cuts, chained, low, high = np.flatnonzero(_changes(pair[of])), [], [], []
+    for i, j in zip(cuts, np.append(cuts[1:], len(of))):
+        x, y, n = stretches[i:j].T
+        within = np.arange(n.sum(), dtype=np.int32) - np.repeat(np.cumsum(n) - n, n).astype(np.int32)
+        x, y = _thinned(np.repeat(x, n) + within, np.repeat(y, n) + within)
         low.append(max(int(x.min()) - MAX_EXTENSION, 0))
         high.append(int(x.max()) + SEED_WORDS + MAX_EXTENSION)
         chained.append([np.stack([x[chain] - low[-1], y[chain]]).astype(np.int32).tobytes() for chain in best_chains(x, y)])
-    rows = pa.array(cuts[:-1], pa.int64())
+    rows = pa.array(of[cuts], pa.int64())
     return pa.table({"a": a.take(rows), "b": b.take(rows), "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32()),
                      "chains": pa.array(chained, pa.list_(pa.binary()))})
 
@@ -276,17 +320,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
     blocks = max(32, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * len(SEED_LENGTHS) // CHARS_PER_BLOCK)
+    dealt = texts.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     # the runs take more room than the texts, so each length is matched and freed before the next
     with brief_shuffles(spark):
         matches = reduce(DataFrame.unionAll, [
-            texts.mapInArrow(_runs(blocks, length), f"block int, ids array<{kind}>, texts binary, steps binary, runs binary")
-            .groupBy("block").applyInArrow(_matches, f"a {kind}, b {kind}, places binary").checkpoint()
+            dealt.mapInArrow(_runs(blocks, length), f"block int, ids array<{kind}>, texts binary, steps binary, runs binary")
+            .groupBy("block").applyInArrow(_matches, f"part int, a array<{kind}>, b array<{kind}>, sizes binary, stretches binary").checkpoint()
             for length in SEED_LENGTHS])
-        groups = max(32, matches.count() // ROWS_PER_BLOCK)
-        chains = (
-            matches.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(groups)))
-            .groupBy("block").applyInArrow(_chains, f"a {kind}, b {kind}, low int, high int, chains array<binary>").checkpoint()
-        )
+        chains = matches.groupBy("part").applyInArrow(
+            _chains, f"a {kind}, b {kind}, low int, high int, chains array<binary>").checkpoint()
     wanted = chains.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     words = (
         join_narrow(texts, wanted, "id", "left_semi").mapInArrow(_word_hashes, f"id {kind}, words binary")

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,17 @@ def test_passages_with_many_edits_are_found(spark):
     assert all(r.sources == [i - 100] and r.begin == 30 and r.end == 92 for i, r in found.items())
 
 
+def test_a_long_copy_is_matched_in_few_stretches():
+    copy = words(400)  # made-up text
+    texts = [" ".join(copy), " ".join(words(30) + copy)]
+    batch = pa.record_batch({"id": pa.array([1, 2]), "text": pa.array(texts), "part": pa.array([0, 1], pa.int32())})
+    blocks = pa.Table.from_batches(list(passages._runs(500, 16)([batch])))
+    found = [passages._matches(blocks.filter(pc.equal(blocks["block"], block))) for block in blocks["block"].unique()]
+    stretches = np.concatenate([np.frombuffer(s.as_py(), np.int32).reshape(-1, 3) for t in found for s in t["stretches"]])
+    assert sorted(x + k for x, y, n in stretches for k in range(n)) == list(range(385)) and len(stretches) < 385 / 4
+    assert (stretches[:, 1] - stretches[:, 0] == 30).all()
+
+
 def test_passages_of_frequent_lines_are_found(spark):
     # earlier documents have every line and every seam between two lines, but never 16 words in a row
     rows = {}
