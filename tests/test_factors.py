@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from statframe.operators import sparse as S
@@ -49,6 +50,38 @@ def test_products(spark, frequent):
     assert np.allclose(S.gram(table, 2), factor.T @ factor)
 
 
+def test_packed_products(spark):
+    rng = np.random.default_rng(2)
+    dense = rng.poisson(0.5, (40, 9)).astype(float)
+    packed = S.packed_matrix(S.sparse_matrix(_cells(spark, dense), 3))
+    place = packed.columns.toPandas().set_index("j")["place"][range(9)].to_numpy()
+    factor = rng.normal(size=(9, 2))
+    got = packed.summed(lambda block: block.transposed_times(block.times(factor), 9), 2)
+    assert np.allclose(got[place], dense.T @ (dense @ factor[place]))
+
+
+def test_packed_blocks_hold_whole_rows(monkeypatch):
+    monkeypatch.setattr(S, "CELLS_PER_BLOCK", 10)
+    dense = np.random.default_rng(3).poisson(1.0, (30, 12)) + np.eye(30, 12, dtype=int) + np.eye(30, 12, -18, dtype=int) + 1.0
+    dense[5, 2:] = 0
+    i, j = np.nonzero(dense)
+    cells = pa.table({"i": i, "place": j, "x": dense[i, j]}).to_batches(max_chunksize=7)
+    blocks = list(S._unpacked(S._pack(iter(cells))))
+    assert len(blocks) > 10
+    assert np.allclose(np.concatenate([block.times(np.eye(12)) for block in blocks]), dense)
+
+
+def test_leading_triple_without_packing(spark, monkeypatch):
+    dense = np.random.default_rng(4).poisson(1.0, (12, 7)).astype(float)
+    matrix = S.sparse_matrix(_cells(spark, dense))
+    packed = X.leading_triple(matrix)
+    monkeypatch.setattr(S, "PACKED_COLUMNS", 0)
+    joined = X.leading_triple(matrix)
+    assert packed[0] == pytest.approx(np.linalg.norm(dense, 2)) == joined[0]
+    a, b = (triple[2].toPandas().set_index("j")["f0"].sort_index() for triple in (packed, joined))
+    assert np.allclose(a, b) and (a.index == b.index).all()
+
+
 def test_empty_matrix(spark):
     d, u, v = X.leading_triple(S.sparse_matrix(_cells(spark, np.zeros((2, 2)))))
     assert (d, u.count(), v.count()) == (0.0, 0, 0)
